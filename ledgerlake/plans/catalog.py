@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.quality import duplicate_keys
 from ledgerlake.schemas import ASSET_KEY, ASSET_METADATA, PRICES, TRANSFERS
-from ledgerlake.session import shared_dir
+from ledgerlake.session import fresh_dir
 
 
 def _ddl(schema) -> str:
@@ -21,8 +21,10 @@ def create_tables(spark: SparkSession, database: str = "ledger_raw", replace: bo
     NOT NULL is declared; Parquet tables accept it but do not enforce it, and
     they refuse primary keys, so the quality checks hold those rules.
     """
-    location = f"{shared_dir(spark)}/ledgerlake/warehouse/{database}.db"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    if not spark.catalog.databaseExists(database):
+        # A new namespace gets its own folder, so files left by an earlier
+        # session's catalog never collide with the tables created here.
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{fresh_dir(spark, database)}.db'")
     for name, schema, partitioned in [("transfers", TRANSFERS, True), ("prices", PRICES, False),
                                       ("asset_metadata", ASSET_METADATA, False)]:
         if replace:

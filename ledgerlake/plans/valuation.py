@@ -178,3 +178,46 @@ def run_load_asset_metadata(spark: SparkSession, tables_dir: str, database: str
     create_tables(spark, database)
     load_dimension(spark, database, seed)
     return conform(spark.table(f"{database}.asset_metadata"), ASSET_METADATA)
+
+
+# DuckDB statements of the results above, over views named like the tables.
+_FIRST_BUILD = "(SELECT * FROM transfers WHERE block_timestamp < TIMESTAMP '2024-03-16 00:00:00')"
+_MARK = f"(SELECT max(block_timestamp) FROM ({enrich.enriched_sql(_FIRST_BUILD)}))"
+
+HIGH_WATER_MARK_SQL = f"SELECT {_MARK} AS high_water_mark"
+
+AFTER_HIGH_WATER_MARK_SQL = f"""
+SELECT blockchain, block_timestamp, block_number, block_hash, transaction_hash, event_index,
+       from_address, to_address, token_address, raw_amount
+FROM transfers WHERE block_timestamp > {_MARK}
+"""
+
+REFRESH_ENRICHED_SQL = f"""
+WITH run1 AS ({enrich.enriched_sql(_FIRST_BUILD)}),
+run2 AS ({enrich.enriched_sql(f"(SELECT * FROM transfers WHERE block_timestamp > {_MARK})")})
+SELECT * FROM run1 r WHERE NOT EXISTS (SELECT 1 FROM run2 n WHERE n.blockchain = r.blockchain
+  AND n.transaction_hash = r.transaction_hash AND n.event_index = r.event_index)
+UNION ALL SELECT * FROM run2
+"""
+
+UPSERT_TRANSFERS_SQL = f"""
+WITH target AS ({enrich.DEDUPE_TRANSFERS_SQL.replace("FROM transfers", "FROM " + _FIRST_BUILD)}),
+source AS ({enrich.DEDUPE_TRANSFERS_SQL.replace(
+    "FROM transfers", "FROM (SELECT * FROM transfers WHERE block_timestamp >= TIMESTAMP '2024-03-15 00:00:00')")})
+SELECT * FROM target t WHERE NOT EXISTS (SELECT 1 FROM source s WHERE s.blockchain = t.blockchain
+  AND s.transaction_hash = t.transaction_hash AND s.event_index = t.event_index)
+UNION ALL SELECT * FROM source
+"""
+
+ENRICHED_QUALITY_TESTS_SQL = f"""
+WITH e AS ({enrich.ENRICHED_TRANSFERS_SQL})
+SELECT 'not_null_blockchain' AS test_name, count(*) FILTER (WHERE blockchain IS NULL) AS failures FROM e
+UNION ALL SELECT 'not_null_transaction_hash', count(*) FILTER (WHERE transaction_hash IS NULL) FROM e
+UNION ALL SELECT 'not_null_event_index', count(*) FILTER (WHERE event_index IS NULL) FROM e
+UNION ALL SELECT 'unique_blockchain_transaction_hash_event_index', count(*) FROM (
+  SELECT 1 FROM e GROUP BY blockchain, transaction_hash, event_index HAVING count(*) > 1)
+"""
+
+LOAD_ASSET_METADATA_SQL = """
+SELECT id, symbol, name, blockchain, token_address, decimals, provider FROM asset_metadata
+"""

@@ -64,8 +64,10 @@ def _clustered(df: DataFrame, ts_col: str, order: Sequence[Column]) -> DataFrame
 def write_time_clustered(df: DataFrame, path: str, ts_col: str = "block_timestamp",
                          order: Sequence[Column] | None = None, mode: str = "overwrite") -> None:
     """Lay a table out by ``block_date``, sorted by time (then event index, descending)."""
-    order = list(order) if order is not None else [
-        F.col(ts_col).asc_nulls_last(), F.col("event_index").desc_nulls_last()]
+    if order is None:
+        order = [F.col(ts_col).asc_nulls_last()]
+        if "event_index" in df.columns:
+            order.append(F.col("event_index").desc_nulls_last())
     dated = df if DATE_COLUMN in df.columns else with_block_date(df, ts_col)
     _clustered(dated, ts_col, order).write.mode(mode).partitionBy(DATE_COLUMN).parquet(path)
 
