@@ -39,7 +39,11 @@ def transfers_between(enriched: DataFrame, start: dt.date | None = None,
         return enriched
     lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
     hi = F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
-    return enriched.where(F.col("block_timestamp").between(lo, hi))
+    selected = enriched.where(F.col("block_timestamp").between(lo, hi))
+    if "block_date" in enriched.columns:
+        # On the stored table the same range on the partition column prunes whole dates.
+        selected = selected.where(F.col("block_date").between(F.lit(start), F.lit(end)))
+    return selected
 
 
 def _hour_grid(bounds: DataFrame, keys: list[str]) -> DataFrame:
