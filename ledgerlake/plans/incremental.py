@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,8 +32,10 @@ from ledgerlake.sources.sinks import (
 )
 
 
-def stored_schema(spark: SparkSession, path: str) -> T.StructType:
-    """Data columns of a stored partitioned table, without the date partition."""
+def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """Data columns of a stored partitioned table (without the date), or None if absent."""
+    if not table_exists(spark, path):
+        return None
     schema = spark.read.parquet(path).schema
     return T.StructType([f for f in schema.fields if f.name != DATE_COLUMN])
 
@@ -46,62 +48,92 @@ def _date_filter(dates: Sequence[dt.date | None]):
     return cond
 
 
+def _write_full_observed(df: DataFrame, path: str, ts_col: str) -> dict:
+    # The greatest time is observed during the write; a maximum is unaffected by
+    # the range partitioner's sampling pass over the same rows (a count would not be).
+    seen = Observation("full_build")
+    write_full(df.observe(seen, F.max(ts_col).alias("max_ts")), path, ts_col)
+    return {"mode": "full", "rows": None, "mark_after": seen.get["max_ts"]}
+
+
 def upsert_table(spark: SparkSession, target_path: str, batch: DataFrame, schema: T.StructType,
                  keys: Sequence[str] = TRANSFER_KEY, ts_col: str = "block_timestamp",
-                 staging_path: str | None = None) -> dict:
+                 staging_path: str | None = None, target_schema: T.StructType | None = None) -> dict:
     """Upsert ``batch`` (one row per key) into the table at ``target_path``.
 
     Matching keys are replaced, new keys inserted, other rows untouched.  The
     batch must have exactly the target's column names and types.  Returns a
-    summary with the rows written and the partitions rewritten or cleared.
+    summary with the rows written, the dates rewritten or cleared, and the
+    batch's greatest time (``mark_after`` when every row is newer than the
+    target).  ``target_schema`` may pass the stored schema when the caller
+    already read it.
     """
     keys = list(keys)
-    if not table_exists(spark, target_path):
-        write_full(batch.select(*schema.fieldNames()), target_path, ts_col)
-        return {"mode": "full", "rows": spark.read.parquet(target_path).count()}
-    require_same_schema(stored_schema(spark, target_path), batch.schema)
+    stored = target_schema or stored_schema(spark, target_path)
+    if stored is None:
+        return _write_full_observed(batch.select(*schema.fieldNames()), target_path, ts_col)
+    require_same_schema(stored, batch.schema)
 
     staging = staging_path or fresh_dir(spark, "upsert-staging")
     with_block_date(batch, ts_col).write.mode("overwrite").parquet(f"{staging}/batch")
     incoming = read_partitioned(spark, f"{staging}/batch", schema).cache()
     try:
-        rows = incoming.count()
+        stats = incoming.agg(F.count(F.lit(1)).alias("rows"), F.max(ts_col).alias("max_ts"),
+                             F.collect_set(F.coalesce(F.col(DATE_COLUMN).cast("string"),
+                                                      F.lit(""))).alias("dates")).first()
+        rows = stats["rows"]
         if rows == 0:
-            return {"mode": "upsert", "rows": 0, "dates": [], "emptied": []}
+            return {"mode": "upsert", "rows": 0, "dates": [], "emptied": [], "mark_after": None}
+        new_dates = {dt.date.fromisoformat(d) if d else None for d in stats["dates"]}
         target = read_partitioned(spark, target_path, schema)
-        moved = target.join(incoming.select(*keys), keys, "left_semi").select(DATE_COLUMN)
-        dates = [r[0] for r in moved.union(incoming.select(DATE_COLUMN)).distinct().collect()]
+        moved = {r[0] for r in target.join(incoming.select(*keys), keys, "left_semi")
+                 .select(DATE_COLUMN).distinct().collect()}
+        dates = sorted(new_dates | moved, key=str)
         merged = untouched_rows(target.where(_date_filter(dates)), incoming, keys).unionByName(incoming)
         merged.write.mode("overwrite").partitionBy(DATE_COLUMN).parquet(f"{staging}/merged")
     finally:
         incoming.unpersist()
-    present = {r[0] for r in read_partitioned(spark, f"{staging}/merged", schema)
-               .select(DATE_COLUMN).distinct().collect()}
-    emptied = [d for d in dates if d not in present]
+    emptied = []
+    left_only = [d for d in moved if d not in new_dates]
+    if left_only:
+        # Only dates that lost keys and gained none can end up empty.
+        present = {r[0] for r in read_partitioned(spark, f"{staging}/merged", schema)
+                   .where(_date_filter(left_only)).select(DATE_COLUMN).distinct().collect()}
+        emptied = [d for d in left_only if d not in present]
     overwrite_partitions(spark, f"{staging}/merged", target_path, schema, emptied, ts_col)
-    return {"mode": "upsert", "rows": rows, "dates": sorted(dates, key=str), "emptied": emptied}
+    return {"mode": "upsert", "rows": rows, "dates": dates, "emptied": emptied, "mark_after": stats["max_ts"]}
+
+
+_UNKNOWN = object()
 
 
 def refresh_enriched(spark: SparkSession, target_path: str, transfers: DataFrame,
                      prices: DataFrame, metadata: DataFrame,
-                     lookback: dt.timedelta | None = None) -> dict:
+                     lookback: dt.timedelta | None = None, mark=_UNKNOWN) -> dict:
     """One incremental run of the enriched model.
 
     A missing or empty target gets a full build.  Otherwise only transfers
-    strictly newer than the target's greatest time are taken (minus an optional
-    lookback), deduplicated among themselves, priced, and upserted on the
-    transfer key.  Late rows at or before the mark are not loaded.
+    strictly newer than the target's greatest time (the mark) are taken (minus
+    an optional lookback), deduplicated among themselves, priced, and upserted
+    on the transfer key.  Late rows at or before the mark are not loaded.  A
+    caller that tracks the mark across runs may pass it to skip the scan; the
+    summary's ``mark_after`` is the mark after this run.
     """
-    mark = None
-    if table_exists(spark, target_path):
-        mark = high_water_mark_value(read_partitioned(spark, target_path, ENRICHED))
+    stored = stored_schema(spark, target_path)
+    if mark is _UNKNOWN:
+        mark = (high_water_mark_value(read_partitioned(spark, target_path, ENRICHED))
+                if stored is not None else None)
     if mark is None:
-        write_full(enrich_transfers(transfers, prices, metadata), target_path)
-        return {"mode": "full", "mark": None}
+        summary = _write_full_observed(enrich_transfers(transfers, prices, metadata), target_path,
+                                       "block_timestamp")
+        summary["mark"] = None
+        return summary
     new_slice = transfers.where(newer_than(mark, lookback=lookback))
     batch = enrich_transfers(new_slice, prices, metadata)
-    summary = upsert_table(spark, target_path, batch, ENRICHED)
+    summary = upsert_table(spark, target_path, batch, ENRICHED, target_schema=stored)
     summary["mark"] = mark
+    if summary["mark_after"] is None or summary["mark_after"] < mark:
+        summary["mark_after"] = mark
     return summary
 
 
@@ -119,13 +151,15 @@ def catch_up_daily(spark: SparkSession, target_path: str, transfers: DataFrame,
     if table_exists(spark, progress_path):
         done = {r["day"] for r in spark.read.parquet(progress_path).collect()}
     summaries = []
+    mark = _UNKNOWN
     day = first_day
     while day <= last_day:
         if day not in done:
             upper = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
             seen = transfers.where(F.col("block_timestamp") < F.lit(upper).cast("timestamp_ntz"))
-            summary = refresh_enriched(spark, target_path, seen, prices, metadata)
-            summaries.append({"day": day, **{k: v for k, v in summary.items() if k == "mode"}})
+            summary = refresh_enriched(spark, target_path, seen, prices, metadata, mark=mark)
+            mark = summary["mark_after"]
+            summaries.append({"day": day, "mode": summary["mode"], "rows": summary.get("rows")})
             spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(progress_path)
         day += dt.timedelta(days=1)
     return summaries
