@@ -8,9 +8,9 @@ quote, so a transfer without a quote in its hour has neither ``amount`` nor
 
 Plan shape: the transfer dedupe and the hourly quote choice are aggregations
 with map-side combining (no window sorts of whole groups).  The hourly quote
-table is bounded by tokens x hours, independent of transfer volume, so the
-final left join is normally broadcast by the planner's size check; AQE switches
-to a sort-merge join with skew splitting when it is not small.
+table is bounded by tokens x hours, independent of transfer volume; it is
+broadcast after a row-count check, and otherwise joined by a sort-merge join
+with AQE skew splitting.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import hour_bucket, scale_amount, usd_value
+from ledgerlake.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from ledgerlake.operators.ranking import pick_first
 from ledgerlake.schemas import (
     ENRICHED_COLUMNS,
@@ -83,10 +84,16 @@ def value_transfers(priced: DataFrame) -> DataFrame:
             .select(*ENRICHED_COLUMNS))
 
 
-def enrich_transfers(transfers: DataFrame, prices: DataFrame, metadata: DataFrame) -> DataFrame:
-    """The enriched transfers model: deduplicated transfers valued in USD."""
+def enrich_transfers(transfers: DataFrame, prices: DataFrame, metadata: DataFrame,
+                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The enriched transfers model: deduplicated transfers valued in USD.
+
+    The hourly quote table grows with tokens x hours, not with transfers; it is
+    counted first and broadcast when within ``broadcast_rows``, so the
+    deduplicated transfers are shuffled only once (by key, for the dedupe).
+    """
     kept = dedupe_transfers(transfer_view(transfers))
-    quotes = hourly_price(price_view(prices, metadata))
+    quotes = broadcast_if_small(hourly_price(price_view(prices, metadata)), broadcast_rows)
     return value_transfers(join_hourly_price(kept, quotes))
 
 

@@ -23,6 +23,7 @@ from ledgerlake.functions import (
     is_hex,
     normalize_address,
     parse_quotes,
+    pick_quote,
     strip_hex,
     to_second,
     topic,
@@ -126,20 +127,16 @@ def choose_quotes(responses: DataFrame, pairs: DataFrame, fallback: bool = True)
     The entry keyed by the lower-cased requested address is used; without it,
     the body's first entry (text order), even another token's.
     """
-    req = normalize_address(F.col("token_address"))
-    quotes = parse_quotes(F.col("body"))
     has_own = F.map_contains_key("_quotes", F.col("token_address"))
-    first_key = F.get(F.map_keys("_quotes"), 0)
-    chosen = F.when(has_own, F.try_element_at("_quotes", F.col("token_address")))
     used = F.when(has_own, F.col("token_address"))
     if fallback:
-        chosen = chosen.otherwise(F.get(F.map_values("_quotes"), 0))
-        used = used.otherwise(first_key)
-    return (responses.withColumn("token_address", req)
+        used = used.otherwise(F.get(F.map_keys("_quotes"), 0))
+    return (responses.withColumn("token_address", normalize_address(F.col("token_address")))
             .join(pairs, ["blockchain", "token_address"], "left_semi")
-            .withColumn("_quotes", quotes)
+            .withColumn("_quotes", parse_quotes(F.col("body")))
             .where(F.col("_quotes").isNotNull() & (F.size("_quotes") > 0))
-            .withColumn("_chosen", chosen).withColumn("used_address", used)
+            .withColumn("_chosen", pick_quote(F.col("_quotes"), F.col("token_address"), fallback))
+            .withColumn("used_address", used)
             .withColumn("is_fallback", ~has_own)
             .where(F.col("_chosen.usd").isNotNull() & F.col("_chosen.last_updated_at").isNotNull())
             .select("blockchain", "token_address", "used_address", "is_fallback",

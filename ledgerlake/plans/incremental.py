@@ -58,7 +58,8 @@ def _write_full_observed(df: DataFrame, path: str, ts_col: str) -> dict:
 
 def upsert_table(spark: SparkSession, target_path: str, batch: DataFrame, schema: T.StructType,
                  keys: Sequence[str] = TRANSFER_KEY, ts_col: str = "block_timestamp",
-                 staging_path: str | None = None, target_schema: T.StructType | None = None) -> dict:
+                 staging_path: str | None = None, target_schema: T.StructType | None = None,
+                 match_within: dt.timedelta | None = None) -> dict:
     """Upsert ``batch`` (one row per key) into the table at ``target_path``.
 
     Matching keys are replaced, new keys inserted, other rows untouched.  The
@@ -67,6 +68,11 @@ def upsert_table(spark: SparkSession, target_path: str, batch: DataFrame, schema
     batch's greatest time (``mark_after`` when every row is newer than the
     target).  ``target_schema`` may pass the stored schema when the caller
     already read it.
+
+    Finding the old dates of replaced keys scans the key columns of the whole
+    target.  When re-deliveries are known to arrive within a bounded delay,
+    ``match_within`` limits that search to dates from the batch's first date
+    minus the delay, which prunes the older partitions.
     """
     keys = list(keys)
     stored = target_schema or stored_schema(spark, target_path)
@@ -86,7 +92,12 @@ def upsert_table(spark: SparkSession, target_path: str, batch: DataFrame, schema
             return {"mode": "upsert", "rows": 0, "dates": [], "emptied": [], "mark_after": None}
         new_dates = {dt.date.fromisoformat(d) if d else None for d in stats["dates"]}
         target = read_partitioned(spark, target_path, schema)
-        moved = {r[0] for r in target.join(incoming.select(*keys), keys, "left_semi")
+        searched = target
+        known_dates = [d for d in new_dates if d is not None]
+        if match_within is not None and known_dates:
+            oldest = min(known_dates) - dt.timedelta(days=match_within.days + 1)
+            searched = target.where(F.col(DATE_COLUMN) >= F.lit(oldest))
+        moved = {r[0] for r in searched.join(incoming.select(*keys), keys, "left_semi")
                  .select(DATE_COLUMN).distinct().collect()}
         dates = sorted(new_dates | moved, key=str)
         merged = untouched_rows(target.where(_date_filter(dates)), incoming, keys).unionByName(incoming)
