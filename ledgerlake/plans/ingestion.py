@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +30,15 @@ CHAIN = "ethereum"
 
 def run_decode_transfer_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode frames, quarantine rejects and append transfers partitioned by block date."""
-    classified = ingest.classify_frames(read_table(spark, tables_dir, "log_frames"))
+    # Parsed once and kept (memory, spilling to disk) for the two writes below.
+    classified = ingest.classify_frames(read_table(spark, tables_dir, "log_frames")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     out = fresh_dir(spark, "frames")
-    append(ingest.rejected_frames(classified), f"{out}/rejected_frames")
-    append(with_block_date(ingest.decoded_transfers(classified, CHAIN)), f"{out}/transfers", ["block_date"])
+    try:
+        append(ingest.rejected_frames(classified), f"{out}/rejected_frames")
+        append(with_block_date(ingest.decoded_transfers(classified, CHAIN)), f"{out}/transfers", ["block_date"])
+    finally:
+        classified.unpersist()
     return spark.read.parquet(f"{out}/transfers").select(*TRANSFERS.fieldNames())
 
 
