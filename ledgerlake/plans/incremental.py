@@ -101,7 +101,8 @@ def upsert_table(spark: SparkSession, target_path: str, batch: DataFrame, schema
                  .select(DATE_COLUMN).distinct().collect()}
         dates = sorted(new_dates | moved, key=str)
         merged = untouched_rows(target.where(_date_filter(dates)), incoming, keys).unionByName(incoming)
-        merged.write.mode("overwrite").partitionBy(DATE_COLUMN).parquet(f"{staging}/merged")
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(DATE_COLUMN).parquet(f"{staging}/merged"))
     finally:
         incoming.unpersist()
     emptied = []

@@ -17,7 +17,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # A JSON object that repeats a key keeps its last value instead of failing the job.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }

@@ -62,24 +62,25 @@ def _clustered(df: DataFrame, ts_col: str, order: Sequence[Column]) -> DataFrame
 
 
 def write_time_clustered(df: DataFrame, path: str, ts_col: str = "block_timestamp",
-                         order: Sequence[Column] | None = None, mode: str = "overwrite") -> None:
-    """Lay a table out by ``block_date``, sorted by time (then event index, descending)."""
+                         order: Sequence[Column] | None = None, mode: str = "overwrite",
+                         replace: str = "static") -> None:
+    """Lay a table out by ``block_date``, sorted by time (then event index, descending).
+
+    With ``mode="overwrite"``, ``replace="static"`` replaces the whole table and
+    ``replace="dynamic"`` only the dates present in ``df``.
+    """
     if order is None:
         order = [F.col(ts_col).asc_nulls_last()]
         if "event_index" in df.columns:
             order.append(F.col("event_index").desc_nulls_last())
     dated = df if DATE_COLUMN in df.columns else with_block_date(df, ts_col)
-    _clustered(dated, ts_col, order).write.mode(mode).partitionBy(DATE_COLUMN).parquet(path)
+    (_clustered(dated, ts_col, order).write.mode(mode).option("partitionOverwriteMode", replace)
+     .partitionBy(DATE_COLUMN).parquet(path))
 
 
 def write_full(df: DataFrame, path: str, ts_col: str = "block_timestamp") -> None:
     """First build or full refresh of a date-partitioned table."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        write_time_clustered(df, path, ts_col)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    write_time_clustered(df, path, ts_col, replace="static")
 
 
 def overwrite_partitions(spark: SparkSession, staged_path: str, target_path: str,
@@ -90,11 +91,10 @@ def overwrite_partitions(spark: SparkSession, staged_path: str, target_path: str
     it is overwritten.  Dates left without rows are overwritten by an empty
     write, which removes their old files.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     staged = read_partitioned(spark, staged_path, schema)
-    write_time_clustered(staged, target_path, ts_col)
+    write_time_clustered(staged, target_path, ts_col, replace="dynamic")
     empty = spark.createDataFrame([], schema)
     for day in emptied:
         value = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
         part = f"{target_path.rstrip('/')}/{DATE_COLUMN}={value}"
-        empty.write.mode("overwrite").parquet(part)
+        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(part)
