@@ -55,10 +55,11 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
 
 
 def _clustered(df: DataFrame, ts_col: str, order: Sequence[Column]) -> DataFrame:
-    # Range partitioning on time balances the files even when one day holds most
-    # rows; the sort lays each file out by time for min/max pruning.
-    return (df.repartitionByRange(F.col(DATE_COLUMN), F.col(ts_col))
-            .sortWithinPartitions(F.col(DATE_COLUMN), *order))
+    # REBALANCE groups rows by date and lets AQE split a date that holds most of
+    # the rows into several tasks (and merge small dates), without the extra pass
+    # over the input that range partitioning needs to sample its boundaries.
+    # The sort lays each file out by time, so min/max statistics prune scans.
+    return df.hint("rebalance", DATE_COLUMN).sortWithinPartitions(F.col(DATE_COLUMN), *order)
 
 
 def write_time_clustered(df: DataFrame, path: str, ts_col: str = "block_timestamp",
