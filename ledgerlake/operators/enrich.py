@@ -84,16 +84,28 @@ def value_transfers(priced: DataFrame) -> DataFrame:
             .select(*ENRICHED_COLUMNS))
 
 
+def hourly_quotes(prices: DataFrame, metadata: DataFrame,
+                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The hourly quote table, hinted for broadcast when its row count is within the bound.
+
+    It grows with tokens x hours, not with transfers, so it is normally small.
+    """
+    return broadcast_if_small(hourly_price(price_view(prices, metadata)), broadcast_rows)
+
+
 def enrich_transfers(transfers: DataFrame, prices: DataFrame, metadata: DataFrame,
-                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                     quotes: DataFrame | None = None) -> DataFrame:
     """The enriched transfers model: deduplicated transfers valued in USD.
 
-    The hourly quote table grows with tokens x hours, not with transfers; it is
-    counted first and broadcast when within ``broadcast_rows``, so the
-    deduplicated transfers are shuffled only once (by key, for the dedupe).
+    The hourly quotes are counted first and broadcast when within
+    ``broadcast_rows``, so the deduplicated transfers are shuffled only once
+    (by key, for the dedupe).  Callers running many batches against the same
+    prices may pass ``quotes`` from ``hourly_quotes`` to compute them once.
     """
     kept = dedupe_transfers(transfer_view(transfers))
-    quotes = broadcast_if_small(hourly_price(price_view(prices, metadata)), broadcast_rows)
+    if quotes is None:
+        quotes = hourly_quotes(prices, metadata, broadcast_rows)
     return value_transfers(join_hourly_price(kept, quotes))
 
 

@@ -11,13 +11,15 @@ Dates left without rows are cleared.  One writer per table at a time.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.operators.enrich import enrich_transfers
+from ledgerlake.operators.enrich import enrich_transfers, hourly_price, price_view
+from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.incremental import high_water_mark_value, newer_than, untouched_rows
 from ledgerlake.operators.quality import require_same_schema
 from ledgerlake.schemas import ENRICHED, TRANSFER_KEY
@@ -117,11 +119,13 @@ def upsert_table(spark: SparkSession, target_path: str, batch: DataFrame, schema
 
 
 _UNKNOWN = object()
+log = logging.getLogger(__name__)
 
 
 def refresh_enriched(spark: SparkSession, target_path: str, transfers: DataFrame,
                      prices: DataFrame, metadata: DataFrame,
-                     lookback: dt.timedelta | None = None, mark=_UNKNOWN) -> dict:
+                     lookback: dt.timedelta | None = None, mark=_UNKNOWN,
+                     quotes: DataFrame | None = None) -> dict:
     """One incremental run of the enriched model.
 
     A missing or empty target gets a full build.  Otherwise only transfers
@@ -129,20 +133,22 @@ def refresh_enriched(spark: SparkSession, target_path: str, transfers: DataFrame
     an optional lookback), deduplicated among themselves, priced, and upserted
     on the transfer key.  Late rows at or before the mark are not loaded.  A
     caller that tracks the mark across runs may pass it to skip the scan; the
-    summary's ``mark_after`` is the mark after this run.
+    summary's ``mark_after`` is the mark after this run.  ``quotes`` may pass
+    hourly quotes already computed from the same prices and metadata.
     """
     stored = stored_schema(spark, target_path)
     if mark is _UNKNOWN:
         mark = (high_water_mark_value(read_partitioned(spark, target_path, ENRICHED))
                 if stored is not None else None)
     if mark is None:
-        summary = _write_full_observed(enrich_transfers(transfers, prices, metadata), target_path,
-                                       "block_timestamp")
+        summary = _write_full_observed(enrich_transfers(transfers, prices, metadata, quotes=quotes),
+                                       target_path, "block_timestamp")
         summary["mark"] = None
         return summary
     new_slice = transfers.where(newer_than(mark, lookback=lookback))
-    batch = enrich_transfers(new_slice, prices, metadata)
+    batch = enrich_transfers(new_slice, prices, metadata, quotes=quotes)
     summary = upsert_table(spark, target_path, batch, ENRICHED, target_schema=stored)
+    log.info("refresh of %s above %s: %s", target_path, mark, summary)
     summary["mark"] = mark
     if summary["mark_after"] is None or summary["mark_after"] < mark:
         summary["mark_after"] = mark
@@ -164,12 +170,15 @@ def catch_up_daily(spark: SparkSession, target_path: str, transfers: DataFrame,
         done = {r["day"] for r in spark.read.parquet(progress_path).collect()}
     summaries = []
     mark = _UNKNOWN
+    # Every run uses the whole prices and metadata, so their hourly quotes are
+    # computed once, written to the checkpoint folder, and shared by all runs.
+    quotes = broadcast_if_small(hourly_price(price_view(prices, metadata)).checkpoint(eager=True))
     day = first_day
     while day <= last_day:
         if day not in done:
             upper = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
             seen = transfers.where(F.col("block_timestamp") < F.lit(upper).cast("timestamp_ntz"))
-            summary = refresh_enriched(spark, target_path, seen, prices, metadata, mark=mark)
+            summary = refresh_enriched(spark, target_path, seen, prices, metadata, mark=mark, quotes=quotes)
             mark = summary["mark_after"]
             summaries.append({"day": day, "mode": summary["mode"], "rows": summary.get("rows")})
             spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(progress_path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from ledgerlake.sources.tables import read_table, read_tables
 # Root of the staged log folder as it appears in the listing.
 STAGE_PREFIX = "s3://example-chain-archive/eth/"
 CHAIN = "ethereum"
+log = logging.getLogger(__name__)
 
 
 def run_decode_transfer_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,8 +86,9 @@ def run_latest_log_file(spark: SparkSession, tables_dir: str, prefix: str = STAG
 def _staged_from_files(spark: SparkSession, tables_dir: str, files: list[str]) -> DataFrame:
     target = fresh_dir(spark, "staged_transfers")
     logs = read_table(spark, tables_dir, "raw_logs")
-    merge_staged_files(spark, target, logs, _watched(spark, tables_dir), files,
-                       rejects_path=f"{target}_rejects")
+    report = merge_staged_files(spark, target, logs, _watched(spark, tables_dir), files,
+                                rejects_path=f"{target}_rejects")
+    log.info("rows inserted per file: %s", [tuple(r) for r in report.collect()])
     configure(spark)
     return read_staged(spark, target).select(*STAGED_COLUMNS)
 
