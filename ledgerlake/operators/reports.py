@@ -273,3 +273,42 @@ WHERE NOT EXISTS (SELECT 1 FROM prices q WHERE q.blockchain = p.blockchain
   AND lower(q.token_address) = p.token_address AND q.usd_price IS NOT NULL
   AND CAST(q.timestamp AS DATE) = d.day)
 """
+
+
+def quote_lookahead(transfers: DataFrame, hourly: DataFrame) -> DataFrame:
+    """How often the same-hour valuation uses a quote stamped after the transfer.
+
+    Per chain, token and day of the deduplicated transfers: transfers with a
+    quote in their hour, those whose hour's quote is later than the transfer (the rule takes the
+    hour's latest quote, so it can look ahead up to an hour), and the largest
+    lookahead in seconds.
+    """
+    quote = hourly.select(*TOKEN, "hour", F.col("timestamp").alias("quote_time"))
+    priced = (transfers.where(F.col("block_timestamp").isNotNull())
+              .withColumn("hour", hour_bucket("block_timestamp"))
+              .join(quote, [*TOKEN, "hour"], "inner"))
+    ahead = (F.unix_seconds(F.col("quote_time").cast("timestamp"))
+             - F.unix_seconds(F.col("block_timestamp").cast("timestamp")))
+    return (priced.withColumn("ahead", ahead).withColumn("day", day_of("block_timestamp"))
+            .groupBy(*TOKEN, "day")
+            .agg(F.count(F.lit(1)).alias("quoted_count"),
+                 F.count_if(F.col("ahead") > 0).alias("lookahead_count"),
+                 F.max(F.greatest(F.col("ahead"), F.lit(0))).cast("long").alias("max_lookahead_seconds")))
+
+
+QUOTE_LOOKAHEAD_SQL = """
+WITH t AS (
+  SELECT blockchain, block_timestamp, token_address FROM (
+    SELECT *, row_number() OVER (PARTITION BY blockchain, transaction_hash, event_index
+      ORDER BY block_timestamp ASC NULLS LAST, from_address ASC NULLS LAST, to_address ASC NULLS LAST,
+               token_address ASC NULLS LAST, raw_amount ASC NULLS LAST, block_number ASC NULLS LAST,
+               block_hash ASC NULLS LAST) AS rn FROM transfers) WHERE rn = 1 AND block_timestamp IS NOT NULL),
+q AS (SELECT blockchain, token_address, date_trunc('hour', timestamp) AS hour, max(timestamp) AS quote_time
+      FROM prices GROUP BY 1, 2, 3)
+SELECT t.blockchain, t.token_address, CAST(t.block_timestamp AS DATE) AS day, count(*) AS quoted_count,
+       count(*) FILTER (WHERE epoch(q.quote_time) - epoch(t.block_timestamp) > 0) AS lookahead_count,
+       max(greatest(epoch(q.quote_time) - epoch(t.block_timestamp), 0))::BIGINT AS max_lookahead_seconds
+FROM t JOIN q ON t.blockchain = q.blockchain AND t.token_address = q.token_address
+             AND date_trunc('hour', t.block_timestamp) = q.hour
+GROUP BY 1, 2, 3
+"""

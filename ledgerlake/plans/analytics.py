@@ -143,3 +143,10 @@ def run_daily_active_addresses_approx(spark: SparkSession, tables_dir: str) -> D
 
 def run_heavy_hitter_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.heavy_hitter_tokens(read_table(spark, tables_dir, "transfers"))
+
+
+def run_quote_lookahead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per chain, token and day: transfers valued with a quote stamped after them."""
+    transfers, prices, metadata = read_tables(spark, tables_dir, "transfers", "prices", "asset_metadata")
+    kept = enrich.dedupe_transfers(enrich.transfer_view(transfers))
+    return reports.quote_lookahead(kept, enrich.hourly_quotes(prices, metadata))

@@ -62,6 +62,7 @@ CASES = {
     "backfill_staged_logs": (ingestion.run_backfill_staged_logs, staging.BACKFILL_STAGED_LOGS_SQL),
     "insert_missing": (ingestion.run_insert_missing, staging.INSERT_MISSING_SQL),
     "rows_inserted": (ingestion.run_rows_inserted, staging.ROWS_INSERTED_SQL),
+    "quote_lookahead": (analytics.run_quote_lookahead, reports.QUOTE_LOOKAHEAD_SQL),
 }
 
 
