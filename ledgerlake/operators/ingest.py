@@ -54,7 +54,14 @@ def classify_frames(frames: DataFrame) -> DataFrame:
         "message", FRAME_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}))
     res = F.col("_frame.params.result")
     topics = F.from_json(res.getField("topics"), "array<string>")
-    bad_json = F.col("_frame._corrupt_record").isNotNull() | F.col("_frame").isNull()
+    # The typed parse also fails on valid JSON of another shape (a list, a scalar,
+    # a non-object params or result); such frames carry no notification and are
+    # ignored.  Only the rare failed rows are re-checked for plain validity, and an
+    # object followed by anything but whitespace is not valid JSON.
+    failed = F.col("_frame._corrupt_record").isNotNull() | F.col("_frame").isNull()
+    invalid = F.when(failed, F.try_parse_json("message").isNull()).otherwise(F.lit(False))
+    trailing = F.col("message").rlike(r"^\s*\{") & ~F.col("message").rlike(r"\}\s*$")
+    bad_json = invalid | trailing
     block_number = hex_to_long(res.getField("blockNumber"))
     event_index = hex_to_long(res.getField("logIndex"))
     data = res.getField("data")
@@ -67,7 +74,7 @@ def classify_frames(frames: DataFrame) -> DataFrame:
               .when(res.getField("address").isNull() | res.getField("transactionHash").isNull(),
                     F.lit("missing_key")))
     return (parsed
-            .withColumn("is_log", ~bad_json & res.isNotNull())
+            .withColumn("is_log", ~bad_json & ~failed & res.isNotNull())
             .withColumn("reject_reason", reason)
             .withColumn("_topics", topics)
             .withColumn("_block_number", block_number)

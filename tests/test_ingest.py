@@ -157,3 +157,21 @@ def test_staged_vs_streamed_counts(spark):
     assert rows["streamed_only"] == len(streamed.keys() - staged.keys())
     assert rows["staged_only"] == len(staged.keys() - streamed.keys())
     assert rows["amount_mismatch"] == sum(1 for k in both if not (streamed[k] & staged[k]))
+
+
+def test_json_shapes_follow_python(spark):
+    """Valid JSON of another shape is ignored; only invalid JSON is bad_json."""
+    # Made-up frames covering JSON edge cases, not real provider traffic.
+    messages = [
+        "[]", '[{"params":{"result":{"address":"0x1"}}}]', "123", '"abc"', "null", '{"params": "x"}',
+        '{"params":{"result":"x"}}', '{"params":{"result":null}}', '{"params":{"result":{}}}', "{'params': 1}",
+        '{"params":{"result":{"topics":["a","b","c"],"data":"0x1","blockNumber":"0x1","logIndex":"0x1",'
+        '"address":"0xa","transactionHash":"0xb"}}} trailing', '{"jsonrpc":"2.0","id":1,"result":"0x9"}',
+        '{"params":{"result":{"topics":"abc","data":"0x1"}}}', '{"params":{"result":{"topics":["a"],', "",
+    ]
+    at = dt.datetime(2024, 3, 1, 0, 0, 0, 123456)
+    frames = spark.createDataFrame([(m, at) for m in messages], "message string, received_at timestamp_ntz")
+    from ledgerlake.operators.ingest import classify_frames, rejected_frames
+    actual = {r["message"]: r["reject_reason"] for r in rejected_frames(classify_frames(frames)).collect()}
+    expected = {m: c[1] for m in messages if (c := py_classify(m, at)) and c[0] == "reject"}
+    assert actual == expected
