@@ -96,3 +96,36 @@ def test_daily_catch_up_resumes(spark):
     resumed = catch_up_daily(spark, path, transfers, prices, metadata, dt.date(2024, 3, 1), dt.date(2024, 3, 3))
     assert [s["day"] for s in resumed] == [dt.date(2024, 3, 3)]
     assert {r["transaction_hash"] for r in read_table_at(spark, path, ENRICHED).collect()} == {"a", "b", "c"}
+
+
+def test_daily_replay_matches_a_brute_force_replay(spark):
+    """Thirty refreshes in Spark equal the same thirty runs replayed in DuckDB."""
+    from ledgerlake.operators.enrich import DEDUPE_TRANSFERS_SQL, HOURLY_PRICE_SQL
+    from ledgerlake.plans.valuation import run_daily_catch_up_refresh
+
+    from .conftest import duck_for, same_rows, tables_dir
+
+    folder = tables_dir("sf0.001")
+    con = duck_for(folder)
+    con.execute(f"CREATE TABLE quotes AS {HOURLY_PRICE_SQL}")
+    con.execute("CREATE TABLE target AS SELECT *, 0.0::DOUBLE AS amount, 0.0::DOUBLE AS amount_usd FROM transfers LIMIT 0")
+    day = dt.date(2024, 3, 1)
+    while day <= dt.date(2024, 3, 30):
+        upper = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        mark = con.execute("SELECT max(block_timestamp) FROM target").fetchone()[0]
+        where = f"block_timestamp < TIMESTAMP '{upper}'" + (f" AND block_timestamp > TIMESTAMP '{mark}'" if mark else "")
+        batch = DEDUPE_TRANSFERS_SQL.replace("FROM transfers", f"FROM (SELECT * FROM transfers WHERE {where})")
+        con.execute(f"""CREATE OR REPLACE TABLE batch AS
+            SELECT t.*, t.raw_amount / pow(10, q.decimals) AS amount,
+                   t.raw_amount * q.usd_price / pow(10, q.decimals) AS amount_usd
+            FROM ({batch}) t LEFT JOIN quotes q ON t.blockchain = q.blockchain
+              AND t.token_address = q.token_address AND date_trunc('hour', t.block_timestamp) = q.hour""")
+        con.execute("""DELETE FROM target WHERE (blockchain, transaction_hash, event_index) IN
+                       (SELECT (blockchain, transaction_hash, event_index) FROM batch)""")
+        con.execute("INSERT INTO target BY NAME SELECT * FROM batch")
+        day += dt.timedelta(days=1)
+    expected = con.execute("""SELECT blockchain, block_timestamp, block_number, block_hash, transaction_hash,
+        event_index, from_address, to_address, token_address, raw_amount, amount, amount_usd FROM target""").fetchall()
+    actual = [tuple(r) for r in run_daily_catch_up_refresh(spark, folder).collect()]
+    ok, detail = same_rows(actual, expected)
+    assert ok, detail
