@@ -87,6 +87,21 @@ def rejected_frames(classified: DataFrame) -> DataFrame:
             .select("message", "received_at", "reject_reason"))
 
 
+def keep_notifications(classified: DataFrame) -> DataFrame:
+    """Frames carrying a log notification that passed every check."""
+    return classified.where(F.col("is_log") & F.col("reject_reason").isNull())
+
+
+def with_chain(df: DataFrame, chain: str) -> DataFrame:
+    """Tag rows with a constant chain name."""
+    return df.withColumn("blockchain", F.lit(chain))
+
+
+def stamp_arrival(frames: DataFrame) -> DataFrame:
+    """Use the arrival time, cut to the second, as the block time of streamed rows."""
+    return frames.withColumn("block_timestamp", to_second("received_at"))
+
+
 def decoded_transfers(classified: DataFrame, chain: str = "ethereum",
                       contracts: DataFrame | None = None) -> DataFrame:
     """Well-formed Transfer notifications as rows of the transfers table.
@@ -97,17 +112,16 @@ def decoded_transfers(classified: DataFrame, chain: str = "ethereum",
     case) optionally restricts the token contracts.
     """
     res = F.col("_frame.params.result")
-    rows = (classified
-            .where(F.col("is_log") & F.col("reject_reason").isNull()
-                   & (topic(F.col("_topics"), 0) == F.lit(TRANSFER_TOPIC)))
-            .select(F.lit(chain).alias("blockchain"),
+    transfers = keep_notifications(classified).where(topic(F.col("_topics"), 0) == F.lit(TRANSFER_TOPIC))
+    rows = (with_chain(stamp_arrival(transfers), chain)
+            .select("blockchain",
                     topic_to_address(topic(F.col("_topics"), 1)).alias("from_address"),
                     topic_to_address(topic(F.col("_topics"), 2)).alias("to_address"),
                     normalize_address(res.getField("address")).alias("token_address"),
                     hex_to_double(res.getField("data")).alias("raw_amount"),
                     res.getField("transactionHash").alias("transaction_hash"),
                     F.col("_event_index").alias("event_index"),
-                    to_second("received_at").alias("block_timestamp"),
+                    "block_timestamp",
                     F.col("_block_number").alias("block_number"),
                     res.getField("blockHash").alias("block_hash")))
     if contracts is not None:
@@ -128,6 +142,11 @@ def price_watchlist(watchlist: DataFrame) -> DataFrame:
             .distinct())
 
 
+def keep_complete_quotes(responses: DataFrame) -> DataFrame:
+    """Keep chosen quotes with both ``usd`` and ``last_updated_at``; a price of 0 stays."""
+    return responses.where(F.col("_chosen.usd").isNotNull() & F.col("_chosen.last_updated_at").isNotNull())
+
+
 def choose_quotes(responses: DataFrame, pairs: DataFrame, fallback: bool = True) -> DataFrame:
     """Responses of requested pairs with the chosen quote entry and its key.
 
@@ -145,7 +164,7 @@ def choose_quotes(responses: DataFrame, pairs: DataFrame, fallback: bool = True)
             .withColumn("_chosen", pick_quote(F.col("_quotes"), F.col("token_address"), fallback))
             .withColumn("used_address", used)
             .withColumn("is_fallback", ~has_own)
-            .where(F.col("_chosen.usd").isNotNull() & F.col("_chosen.last_updated_at").isNotNull())
+            .transform(keep_complete_quotes)
             .select("blockchain", "token_address", "used_address", "is_fallback",
                     F.col("_chosen.usd").alias("usd_price"),
                     epoch_to_timestamp(F.col("_chosen.last_updated_at")).alias("timestamp"),
@@ -171,22 +190,38 @@ def watched_contracts(metadata: DataFrame, chain: str = "ethereum") -> DataFrame
             .select(normalize_address(F.col("token_address")).alias("token_address")).distinct())
 
 
-def classify_raw_logs(logs: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Transfer logs of watched contracts with a non-zero amount, amount decoded.
+def filter_logs(logs: DataFrame, contracts: DataFrame, topic0: str = TRANSFER_TOPIC) -> DataFrame:
+    """Logs emitted by a watched contract whose first topic is ``topic0``.
 
-    Keeps ``file_name``; ``reject_reason`` is 'amount_too_large' for amounts of
-    10^38 or more, which do not fit ``decimal(38,0)``.
+    ``contracts`` holds one ``token_address`` column; the match on the log's
+    address is exact.  A list of contracts joins as a (broadcast) semi join.
     """
     watched = contracts.select(F.col("token_address").alias("address"))
+    return logs.join(watched, "address", "left_semi").where(topic(F.col("topics"), 0) == F.lit(topic0))
+
+
+def drop_zero_payloads(logs: DataFrame) -> DataFrame:
+    """Drop logs whose data is NULL, '0x' or only zeros."""
     digits = strip_hex(F.col("data"))
-    amount = hex_to_decimal(digits)
-    return (logs.join(watched, "address", "left_semi")
-            .where((topic(F.col("topics"), 0) == F.lit(TRANSFER_TOPIC))
-                   & digits.isNotNull() & (digits != ""))
-            .select("file_name", F.col("address").alias("contract_address"), "block_number",
-                    "block_timestamp", F.col("log_index").alias("event_index"), "transaction_hash",
-                    amount.alias("token_amount"),
-                    F.when(amount.isNull(), F.lit("amount_too_large")).alias("reject_reason")))
+    return logs.where(digits.isNotNull() & (digits != ""))
+
+
+def project_logs(logs: DataFrame) -> DataFrame:
+    """Staged-transfer columns of a log, with the amount as an exact integer.
+
+    ``reject_reason`` is 'amount_too_large' for amounts of 10^38 or more, which
+    do not fit ``decimal(38,0)``; ``file_name`` is kept for per-file merges.
+    """
+    amount = hex_to_decimal(strip_hex(F.col("data")))
+    return logs.select("file_name", F.col("address").alias("contract_address"), "block_number",
+                       "block_timestamp", F.col("log_index").alias("event_index"), "transaction_hash",
+                       amount.alias("token_amount"),
+                       F.when(amount.isNull(), F.lit("amount_too_large")).alias("reject_reason"))
+
+
+def classify_raw_logs(logs: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Transfer logs of watched contracts with a non-zero amount, amount decoded."""
+    return project_logs(drop_zero_payloads(filter_logs(logs, contracts)))
 
 
 def decode_raw_logs(logs: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from ledgerlake.plans.staging import (
 from ledgerlake.plans.valuation import FIRST_RUN_END, OVERLAP_START
 from ledgerlake.schemas import STAGED_TRANSFERS, TRANSFERS
 from ledgerlake.session import configure, fresh_dir
-from ledgerlake.sources.sinks import append, with_block_date
+from ledgerlake.sources.sinks import append, append_prices, append_transfers
 from ledgerlake.sources.tables import read_table, read_tables
 
 # Root of the staged log folder as it appears in the listing.
@@ -38,7 +38,7 @@ def run_decode_transfer_frames(spark: SparkSession, tables_dir: str) -> DataFram
     out = fresh_dir(spark, "frames")
     try:
         append(ingest.rejected_frames(classified), f"{out}/rejected_frames")
-        append(with_block_date(ingest.decoded_transfers(classified, CHAIN)), f"{out}/transfers", ["block_date"])
+        append_transfers(ingest.decoded_transfers(classified, CHAIN), f"{out}/transfers")
     finally:
         classified.unpersist()
     return spark.read.parquet(f"{out}/transfers").select(*TRANSFERS.fieldNames())
@@ -58,7 +58,7 @@ def run_decode_price_responses(spark: SparkSession, tables_dir: str) -> DataFram
     """Decode price responses of watchlisted tokens and append them to a prices table."""
     responses, watchlist = read_tables(spark, tables_dir, "price_responses", "watchlist")
     out = fresh_dir(spark, "prices")
-    append(ingest.decode_price_responses(responses, watchlist), out)
+    append_prices(ingest.decode_price_responses(responses, watchlist), out)
     return spark.read.parquet(out)
 
 

@@ -54,6 +54,17 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer.parquet(path)
 
 
+def append_transfers(df: DataFrame, path: str) -> None:
+    """Append transfer rows to a transfers table partitioned by block date (no duplicate check)."""
+    dated = df if DATE_COLUMN in df.columns else with_block_date(df)
+    append(dated, path, [DATE_COLUMN])
+
+
+def append_prices(df: DataFrame, path: str) -> None:
+    """Append one batch of quotes to a prices table."""
+    append(df, path)
+
+
 def _clustered(df: DataFrame, ts_col: str, order: Sequence[Column]) -> DataFrame:
     # REBALANCE groups rows by date and lets AQE split a date that holds most of
     # the rows into several tasks (and merge small dates), without the extra pass
