@@ -45,10 +45,12 @@ def run_decode_transfer_frames(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_rejected_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frames that cannot be decoded, with the first reason each fails."""
     return ingest.rejected_frames(ingest.classify_frames(read_table(spark, tables_dir, "log_frames")))
 
 
 def run_reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly counts of rejected frames by reason."""
     rejected = run_rejected_frames(spark, tables_dir)
     return (rejected.groupBy(hour_bucket("received_at").alias("hour"), "reject_reason")
             .agg(F.count(F.lit(1)).alias("frame_count")))
@@ -63,11 +65,13 @@ def run_decode_price_responses(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_price_fallback_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded quotes that came from another token's entry of the response."""
     responses, watchlist = read_tables(spark, tables_dir, "price_responses", "watchlist")
     return ingest.price_fallback_quotes(responses, watchlist)
 
 
 def run_price_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (chain, lower-cased token) pairs the price poller must request."""
     return ingest.price_watchlist(read_table(spark, tables_dir, "watchlist"))
 
 
@@ -76,10 +80,12 @@ def _watched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_decode_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfer events of watched contracts from all staged logs, amounts as exact integers."""
     return ingest.decode_raw_logs(read_table(spark, tables_dir, "raw_logs"), _watched(spark, tables_dir))
 
 
 def run_latest_log_file(spark: SparkSession, tables_dir: str, prefix: str = STAGE_PREFIX) -> DataFrame:
+    """The staged log file to load next: the listed object with the greatest name."""
     return latest_log_files(read_table(spark, tables_dir, "stage_files"), prefix)
 
 

@@ -67,17 +67,20 @@ def run_price_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_hourly_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One quote per token and clock hour: the latest by time, insertion, price and decimals."""
     prices, metadata = read_tables(spark, tables_dir, "prices", "asset_metadata")
     return enrich.hourly_price(enrich.price_view(prices, metadata))
 
 
 def run_hourly_price_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw transfer left-joined to its token's quote of the same clock hour."""
     transfers, prices, metadata = read_tables(spark, tables_dir, "transfers", "prices", "asset_metadata")
     quotes = enrich.hourly_price(enrich.price_view(prices, metadata))
     return enrich.join_hourly_price(enrich.transfer_view(transfers), quotes)
 
 
 def run_dedupe_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per transfer key: the earliest copy, ties broken by the other columns."""
     return enrich.dedupe_transfers(enrich.transfer_view(read_table(spark, tables_dir, "transfers")))
 
 
@@ -135,19 +138,23 @@ def run_upsert_transfers(spark: SparkSession, tables_dir: str, first_run_end: dt
 
 
 def run_enriched_quality_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched table's declared tests: three not-null key columns and a unique key."""
     return quality.enriched_quality_tests(enriched_source(spark, tables_dir))
 
 
 def run_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts for every column of the raw transfers table, in one pass."""
     return quality.null_violations(read_table(spark, tables_dir, "transfers"))
 
 
 def run_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfer keys held by two or more raw rows, with their row counts."""
     from ledgerlake.schemas import TRANSFER_KEY
     return quality.duplicate_keys(read_table(spark, tables_dir, "transfers"), TRANSFER_KEY)
 
 
 def run_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of the declared not-null and primary-key rules of the three base tables."""
     names = ["transfers", "prices", "asset_metadata"]
     return quality.constraint_violations(dict(zip(names, read_tables(spark, tables_dir, *names))))
 
