@@ -11,7 +11,7 @@ from ledgerlake.operators import enrich, incremental, quality
 from ledgerlake.plans.incremental import catch_up_daily, refresh_enriched, upsert_table
 from ledgerlake.schemas import ASSET_METADATA, ENRICHED, TRANSFER_VIEW_COLUMNS, TRANSFERS
 from ledgerlake.session import configure, fresh_dir
-from ledgerlake.sources.sinks import read_table_at, write_full
+from ledgerlake.sources.sinks import read_partitioned, read_table_at, write_full
 from ledgerlake.sources.tables import conform, read_table, read_tables
 
 # Example split of the period into a first build and a later incremental run:
@@ -35,6 +35,16 @@ def enriched_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.enrich_transfers(transfers, prices, metadata)
 
 
+def read_enriched(spark: SparkSession, path: str) -> DataFrame:
+    """A stored enriched table with its ``block_date`` column, for date-pruned reads.
+
+    Dashboards and reports accept it in place of a fresh build; a date range
+    given to ``metrics.transfers_between`` then prunes whole date partitions.
+    """
+    configure(spark)
+    return read_partitioned(spark, path, ENRICHED)
+
+
 def build_enriched_table(spark: SparkSession, tables_dir: str, target_path: str | None = None) -> DataFrame:
     """Full build of the enriched table, time-clustered by block date, then tested.
 
