@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,14 +72,17 @@ def merge_staged_files(spark: SparkSession, target_path: str, logs: DataFrame, c
     first_file = kept.groupBy(*STAGED_KEY).agg(F.min("file_name").alias("file_name"))
     inserted = kept.join(first_file, [*STAGED_KEY, "file_name"], "left_semi")
 
-    append(inserted.select(*STAGED_COLUMNS, F.col("file_name").alias("load_file")), target_path)
+    # The new rows (batch-sized, not table-sized) are kept for the count and the write.
+    rows = inserted.select(*STAGED_COLUMNS, F.col("file_name").alias("load_file")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = {r["load_file"]: r["n"] for r in rows.groupBy("load_file").agg(F.count(F.lit(1)).alias("n"))
+                  .collect()}
+        append(rows, target_path)
+    finally:
+        rows.unpersist()
     spark.createDataFrame([(f,) for f in files], "load_file string").write.mode("append").parquet(progress_path)
-
-    per_file = read_staged(spark, target_path).where(F.col("load_file").isin(files)).groupBy("load_file").agg(
-        F.count(F.lit(1)).alias("rows_inserted"))
-    listed = spark.createDataFrame([(f,) for f in files], "load_file string")
-    return (listed.join(per_file, "load_file", "left")
-            .select("load_file", F.coalesce("rows_inserted", F.lit(0)).cast("long").alias("rows_inserted")))
+    return spark.createDataFrame([(f, counts.get(f, 0)) for f in files], report_schema)
 
 
 def insert_missing_rows(spark: SparkSession, target_path: str, source: DataFrame,
