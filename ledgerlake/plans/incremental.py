@@ -23,7 +23,7 @@ from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.incremental import high_water_mark_value, newer_than, untouched_rows
 from ledgerlake.operators.quality import require_same_schema
 from ledgerlake.schemas import ENRICHED, TRANSFER_KEY
-from ledgerlake.session import fresh_dir
+from ledgerlake.session import fresh_dir, shared_dir
 from ledgerlake.sources.sinks import (
     DATE_COLUMN,
     overwrite_partitions,
@@ -172,6 +172,7 @@ def catch_up_daily(spark: SparkSession, target_path: str, transfers: DataFrame,
     mark = _UNKNOWN
     # Every run uses the whole prices and metadata, so their hourly quotes are
     # computed once, written to the checkpoint folder, and shared by all runs.
+    shared_dir(spark)
     quotes = broadcast_if_small(hourly_price(price_view(prices, metadata)).checkpoint(eager=True))
     day = first_day
     while day <= last_day:

@@ -53,6 +53,9 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            # DataFrame.checkpoint() writes under the context's folder; keep it on the shared one.
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.conf.get("spark.master", "")
     if master.startswith("local"):
