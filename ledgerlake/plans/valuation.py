@@ -169,25 +169,6 @@ def run_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame
     return quality.constraint_violations(dict(zip(names, read_tables(spark, tables_dir, *names))))
 
 
-def run_schema_change_guard(spark: SparkSession, tables_dir: str,
-                            first_run_end: dt.datetime = FIRST_RUN_END) -> DataFrame:
-    """Offer two incremental batches to an enriched table: one as built, one with a
-    changed column type and an extra column.  Reports which were accepted."""
-    path, transfers, prices, metadata = _first_build(spark, tables_dir, first_run_end)
-    later = transfers.where(F.col("block_timestamp") >= F.lit(first_run_end).cast("timestamp_ntz"))
-    good = enrich.enrich_transfers(later, prices, metadata)
-    changed = good.withColumn("raw_amount", F.col("raw_amount").cast("string")).withColumn("note", F.lit(""))
-    results = []
-    for name, batch in [("changed_schema", changed), ("same_schema", good)]:
-        try:
-            summary = upsert_table(spark, path, batch, ENRICHED)
-            results.append((name, True, int(summary.get("rows", 0)), ""))
-        except quality.SchemaChangeError as err:
-            results.append((name, False, 0, str(err)[:500]))
-    configure(spark)
-    return spark.createDataFrame(results, "batch string, accepted boolean, rows_written bigint, reason string")
-
-
 def run_load_asset_metadata(spark: SparkSession, tables_dir: str, database: str = "ledger_raw") -> DataFrame:
     """Create the base tables if absent and load the metadata dimension from its seed rows."""
     from ledgerlake.plans.catalog import create_tables, load_dimension
