@@ -129,3 +129,30 @@ def test_daily_replay_matches_a_brute_force_replay(spark):
     actual = [tuple(r) for r in run_daily_catch_up_refresh(spark, folder).collect()]
     ok, detail = same_rows(actual, expected)
     assert ok, detail
+
+
+def _files(path, day):
+    import glob
+    import os
+    return sorted((f, os.path.getmtime(f)) for f in glob.glob(f"{path}/block_date={day}/*.parquet"))
+
+
+def test_upsert_leaves_untouched_dates_alone(spark):
+    path = fresh_dir(spark, "upsert-untouched")
+    days = [T0 + dt.timedelta(days=i) for i in range(3)]
+    upsert_table(spark, path, spark.createDataFrame([_row(f"k{i}", 1, d) for i, d in enumerate(days)], VIEW), VIEW)
+    before = {d.date(): _files(path, d.date()) for d in days}
+    upsert_table(spark, path, spark.createDataFrame([_row("k2", 1, days[2], 9.0)], VIEW), VIEW)
+    assert _files(path, days[0].date()) == before[days[0].date()]
+    assert _files(path, days[1].date()) == before[days[1].date()]
+    assert _files(path, days[2].date()) != before[days[2].date()]
+    got = {r["transaction_hash"]: r["raw_amount"] for r in read_table_at(spark, path, VIEW).collect()}
+    assert got == {"k0": 1.0, "k1": 1.0, "k2": 9.0}
+
+
+def test_full_build_replaces_the_table(spark):
+    from ledgerlake.sources.sinks import write_full
+    path = fresh_dir(spark, "full-build")
+    write_full(spark.createDataFrame([_row("a", 1, T0), _row("b", 1, T0 + dt.timedelta(days=1))], VIEW), path)
+    write_full(spark.createDataFrame([_row("c", 1, T0 + dt.timedelta(days=5))], VIEW), path)
+    assert [r["transaction_hash"] for r in read_table_at(spark, path, VIEW).collect()] == ["c"]
