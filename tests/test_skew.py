@@ -39,7 +39,23 @@ def test_hot_key_dedupe_is_exact_and_combined_map_side(spark):
     assert hot[0]["block_timestamp"] == T0 and hot[0]["block_number"] == 0
     assert kept.count() == 20_000 + 1
     plan = kept._jdf.queryExecution().executedPlan().toString()
-    assert "partial_min" in plan and "Window" not in plan
+    # The group limit runs before the shuffle too, so a hot key reaches one task
+    # as at most one row per upstream task.
+    before_shuffle = plan.split("Exchange hashpartitioning(")[1]
+    assert "WindowGroupLimit" in before_shuffle
+
+
+def test_both_top1_plans_agree(spark):
+    from ledgerlake.operators.ranking import pick_first
+    from .conftest import same_rows, tables_dir
+    from ledgerlake.sources.tables import read_table
+    transfers = enrich.transfer_view(read_table(spark, tables_dir("odd"), "transfers"))
+    for descending in (False, True):
+        args = (transfers, ["blockchain", "transaction_hash", "event_index"], enrich.DEDUPE_ORDER, descending)
+        by_window = [tuple(r) for r in pick_first(*args, use_window=True).collect()]
+        by_aggregate = [tuple(r) for r in pick_first(*args, use_window=False).collect()]
+        ok, detail = same_rows(by_window, by_aggregate, rel=0.0)
+        assert ok, detail
 
 
 def test_hot_token_price_outliers(spark):
