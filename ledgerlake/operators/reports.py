@@ -43,13 +43,20 @@ def hourly_price_range(prices: DataFrame) -> DataFrame:
                     "low_price", F.col("last.usd_price").alias("close_price"), "quote_count"))
 
 
+def _micros_between(start: str, end: str):
+    return F.unix_micros(F.col(end).cast("timestamp")) - F.unix_micros(F.col(start).cast("timestamp"))
+
+
+def _whole_seconds(micros):
+    return F.floor(micros / 1_000_000).cast("long")
+
+
 def stale_quotes(prices: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     """Quotes inserted more than ``max_lag_seconds`` after the provider's update time."""
-    lag = (F.unix_seconds(F.col("inserted_at").cast("timestamp"))
-           - F.unix_seconds(F.col("timestamp").cast("timestamp")))
-    return (prices.withColumn("lag_seconds", lag)
-            .where(F.col("lag_seconds") > max_lag_seconds)
-            .select("blockchain", "token_address", "timestamp", "usd_price", "inserted_at", "lag_seconds"))
+    lag = _micros_between("timestamp", "inserted_at")
+    return (prices.where(lag > max_lag_seconds * 1_000_000)
+            .select("blockchain", "token_address", "timestamp", "usd_price", "inserted_at",
+                    _whole_seconds(lag).alias("lag_seconds")))
 
 
 def price_outliers(prices: DataFrame, factor: float = 10.0) -> DataFrame:
@@ -111,8 +118,7 @@ def redelivered_transfers(transfers: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("copies"))
             .where(F.col("first_seen") < F.col("last_seen"))
             .select(*TRANSFER_KEY, "first_seen", "last_seen",
-                    (F.unix_seconds(F.col("last_seen").cast("timestamp"))
-                     - F.unix_seconds(F.col("first_seen").cast("timestamp"))).alias("delay_seconds"),
+                    _whole_seconds(_micros_between("first_seen", "last_seen")).alias("delay_seconds"),
                     "copies"))
 
 
@@ -195,8 +201,8 @@ GROUP BY 1, 2, 3
 
 STALE_QUOTES_SQL = """
 SELECT blockchain, token_address, timestamp, usd_price, inserted_at,
-       (epoch(inserted_at) - epoch(timestamp))::BIGINT AS lag_seconds
-FROM prices WHERE epoch(inserted_at) - epoch(timestamp) > 3600
+       (epoch_us(inserted_at) - epoch_us(timestamp)) // 1000000 AS lag_seconds
+FROM prices WHERE epoch_us(inserted_at) - epoch_us(timestamp) > 3600000000
 """
 
 PRICE_OUTLIERS_SQL = """
@@ -221,7 +227,7 @@ FROM transfers GROUP BY 1, 2
 REDELIVERED_TRANSFERS_SQL = """
 SELECT blockchain, transaction_hash, event_index, min(block_timestamp) AS first_seen,
        max(block_timestamp) AS last_seen,
-       (epoch(max(block_timestamp)) - epoch(min(block_timestamp)))::BIGINT AS delay_seconds,
+       (epoch_us(max(block_timestamp)) - epoch_us(min(block_timestamp))) // 1000000 AS delay_seconds,
        count(*) AS copies
 FROM transfers WHERE block_timestamp IS NOT NULL
 GROUP BY 1, 2, 3 HAVING min(block_timestamp) < max(block_timestamp)

@@ -61,3 +61,18 @@ def test_topic_to_address(spark):
     topic = "0x000000000000000000000000AbCdEf0123456789abcdef0123456789ABCDEF01"
     row = spark.createDataFrame([(topic,)], "t string").select(topic_to_address(F.col("t")).alias("a")).first()
     assert row["a"] == "0xabcdef0123456789abcdef0123456789abcdef01"
+
+
+def test_lags_use_sub_second_precision(spark):
+    import datetime as dt
+
+    from ledgerlake.operators.reports import stale_quotes
+    t = dt.datetime(2024, 3, 1)
+    prices = spark.createDataFrame(
+        [("c", "a", t, 1.0, t + dt.timedelta(seconds=3600, microseconds=500_000)),
+         ("c", "b", t, 1.0, t + dt.timedelta(seconds=3600)),
+         ("c", "d", t, 1.0, t + dt.timedelta(seconds=7201, microseconds=999_999))],
+        "blockchain string, token_address string, timestamp timestamp_ntz, usd_price double, "
+        "inserted_at timestamp_ntz")
+    got = {r["token_address"]: r["lag_seconds"] for r in stale_quotes(prices).collect()}
+    assert got == {"a": 3600, "d": 7201}
