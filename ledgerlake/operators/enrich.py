@@ -6,8 +6,9 @@ the same token in the same clock hour.  The token's decimals come with the
 quote, so a transfer without a quote in its hour has neither ``amount`` nor
 ``amount_usd``.  Quotes are not carried across hours.
 
-Plan shape: the transfer dedupe and the hourly quote choice are aggregations
-with map-side combining (no window sorts of whole groups).  The hourly quote
+Plan shape: the transfer dedupe and the hourly quote choice are top-1 per
+group (``ranking.pick_first``), cut to one row per key in each task before the
+shuffle, so no group is gathered whole into one task.  The hourly quote
 table is bounded by tokens x hours, independent of transfer volume; it is
 broadcast after a row-count check, and otherwise joined by a sort-merge join
 with AQE skew splitting.

@@ -33,7 +33,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def build_session(app_name: str = "ledgerlake", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's settings."""
-    builder = SparkSession.builder.appName(app_name)
+    # The web UI is a server; jobs here report through logs and event logs instead.
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
     for key, value in SESSION_SETTINGS.items():
