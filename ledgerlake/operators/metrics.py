@@ -46,21 +46,32 @@ def transfers_between(enriched: DataFrame, start: dt.date | None = None,
     return selected
 
 
-def _hour_grid(bounds: DataFrame, keys: list[str]) -> DataFrame:
-    return bounds.select(*keys, F.explode(F.sequence("lo", "hi", one_hour())).alias("hour"))
+def fill_hour_gaps(df: DataFrame, keys: list[str], empty: dict[str, object], hour: str = "hour") -> DataFrame:
+    """Add rows for the empty hours between consecutive filled hours of each key.
+
+    One pass over the (already aggregated) rows: each row emits its own hour and
+    the empty hours up to the next filled hour of its key (``lead`` over the
+    hour order), with ``empty`` giving the value of each column there.  No
+    self-join and no separate bounds aggregate, so the input is computed once.
+    The ordered window holds one row per key and hour, bounded by the time span.
+    """
+    order = Window.partitionBy(*keys).orderBy(hour) if keys else Window.orderBy(hour)
+    ends = df.withColumn("_last", F.coalesce(F.lead(hour).over(order) - one_hour(), F.col(hour)))
+    slots = ends.withColumn("_slot", F.explode(F.sequence(F.col(hour), F.col("_last"), one_hour())))
+    own = F.col("_slot") == F.col(hour)
+    return slots.select(*keys, F.col("_slot").alias(hour),
+                        *[F.when(own, F.col(c)).otherwise(F.lit(v)).alias(c) for c, v in empty.items()])
 
 
 def hourly_metrics(enriched: DataFrame) -> DataFrame:
     """Hourly USD volume and distinct transactions, every hour from first to last filled."""
     hourly = (_timed(enriched).withColumn("hour", hour_bucket("block_timestamp"))
               .groupBy("hour")
-              .agg(F.sum("amount_usd").alias("total_usd"),
+              .agg(F.coalesce(F.sum("amount_usd"), F.lit(0.0)).alias("total_usd"),
                    F.countDistinct("transaction_hash").alias("transaction_count")))
-    grid = _hour_grid(hourly.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")), [])
-    return (grid.join(hourly, "hour", "left")
-            .select(F.col("hour").alias("block_timestamp"),
-                    F.coalesce("total_usd", F.lit(0.0)).alias("total_usd"),
-                    F.coalesce("transaction_count", F.lit(0)).cast("long").alias("transaction_count")))
+    return (fill_hour_gaps(hourly, [], {"total_usd": 0.0, "transaction_count": 0})
+            .select(F.col("hour").alias("block_timestamp"), "total_usd",
+                    F.col("transaction_count").cast("long")))
 
 
 def hourly_metrics_between(enriched: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
@@ -73,13 +84,12 @@ def hourly_metrics_by_token(enriched: DataFrame) -> DataFrame:
     keys = ["blockchain", "token_address"]
     hourly = (_timed(enriched).withColumn("hour", hour_bucket("block_timestamp"))
               .groupBy(*keys, "hour")
-              .agg(F.sum("amount_usd").alias("total_usd"), F.count(F.lit(1)).alias("transfer_count"),
+              .agg(F.coalesce(F.sum("amount_usd"), F.lit(0.0)).alias("total_usd"),
+                   F.count(F.lit(1)).alias("transfer_count"),
                    F.countDistinct("transaction_hash").alias("transaction_count")))
-    spans = hourly.groupBy(*keys).agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    return (_hour_grid(spans, keys).join(hourly, [*keys, "hour"], "left")
-            .select(*keys, "hour", F.coalesce("total_usd", F.lit(0.0)).alias("total_usd"),
-                    F.coalesce("transfer_count", F.lit(0)).cast("long").alias("transfer_count"),
-                    F.coalesce("transaction_count", F.lit(0)).cast("long").alias("transaction_count")))
+    return (fill_hour_gaps(hourly, keys, {"total_usd": 0.0, "transfer_count": 0, "transaction_count": 0})
+            .select(*keys, "hour", "total_usd", F.col("transfer_count").cast("long"),
+                    F.col("transaction_count").cast("long")))
 
 
 def daily_token_volume(enriched: DataFrame) -> DataFrame:
@@ -194,33 +204,46 @@ def rolling_24h_metrics(enriched: DataFrame, hours: int = 24) -> DataFrame:
     Distinct transactions over sliding windows are counted without expanding
     each transaction into every window: each (transaction, hour) opens a run of
     windows not already opened by the same transaction's previous hour, and a
-    running sum of +1/-1 events over the hour grid gives the exact count.
+    running sum of +1/-1 events over the hour grid gives the exact count.  The
+    enriched rows are read once; everything after the first aggregation is
+    keyed by transaction or by hour.
     """
-    rows = _timed(enriched).select(epoch_hours("block_timestamp").alias("h"), "transaction_hash",
-                                   "amount_usd")
-    usd = rows.groupBy("h").agg(F.sum("amount_usd").alias("usd"))
-    bounds = rows.agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
-    grid = bounds.select(F.explode(F.sequence("lo", "hi")).alias("h"))
-
-    tx_hours = rows.select("transaction_hash", "h").distinct()
+    rows = _timed(enriched).select(epoch_hours("block_timestamp").alias("h"), "transaction_hash", "amount_usd")
+    pairs = rows.groupBy("h", "transaction_hash").agg(F.sum("amount_usd").alias("usd"))
     prev = F.lag("h").over(Window.partitionBy("transaction_hash").orderBy("h"))
-    runs = (tx_hours.withColumn("prev", prev)
+    runs = (pairs.withColumn("prev", prev)
             .withColumn("start", F.when(F.col("prev").isNull(), F.col("h"))
                         .otherwise(F.greatest(F.col("h"), F.col("prev") + hours)))
-            .withColumn("stop", F.col("h") + hours)
-            .where(F.col("start") < F.col("stop")))
-    deltas = (runs.select(F.explode(F.array(F.struct(F.col("start").alias("h"), F.lit(1).alias("d")),
-                                           F.struct(F.col("stop").alias("h"), F.lit(-1).alias("d"))))
-                          .alias("e"))
-              .select("e.*").groupBy("h").agg(F.sum("d").alias("d")))
-    # The grid has one row per hour of the data's span, so these ordered windows
-    # over the whole grid are bounded by the time span.
+            .withColumn("opens", (F.col("start") < F.col("h") + hours).cast("int")))
+    no_usd = F.lit(None).cast("double")
+    events = runs.select(F.explode(F.array(
+        F.struct(F.col("h").alias("at"), F.col("usd"), F.lit(0).alias("d"), F.lit(1).alias("filled")),
+        F.struct(F.col("start").alias("at"), no_usd.alias("usd"), F.col("opens").alias("d"),
+                 F.lit(0).alias("filled")),
+        F.struct((F.col("h") + hours).alias("at"), no_usd.alias("usd"), (-F.col("opens")).alias("d"),
+                 F.lit(0).alias("filled")),
+    )).alias("e")).select("e.*")
+    per_hour = events.groupBy("at").agg(F.sum("usd").alias("usd"), F.sum("d").alias("d"),
+                                        F.max("filled").alias("filled"))
+    # Hours between event hours carry nothing; the windows below run over one row
+    # per hour of the data's span (plus the closing hours), bounded by time, not rows.
+    order = Window.orderBy("at")
+    own = F.col("_slot") == F.col("at")
+    grid = (per_hour.withColumn("_last", F.coalesce(F.lead("at").over(order) - 1, F.col("at")))
+            .withColumn("_slot", F.explode(F.sequence(F.col("at"), F.col("_last"))))
+            .select(F.col("_slot").alias("h"), F.when(own, F.col("usd")).alias("usd"),
+                    F.when(own, F.col("d")).otherwise(F.lit(0)).alias("d"),
+                    F.when(own, F.col("filled")).otherwise(F.lit(0)).alias("filled")))
     running = Window.orderBy("h").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     trailing = Window.orderBy("h").rangeBetween(-(hours - 1), 0)
-    return (grid.join(usd, "h", "left").join(deltas, "h", "left")
+    everything = Window.orderBy("h").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_filled = F.max(F.when(F.col("filled") == 1, F.col("h"))).over(everything)
+    return (grid.select("h", F.coalesce(F.sum("usd").over(trailing), F.lit(0.0)).alias("usd_24h"),
+                        F.sum("d").over(running).cast("long").alias("transactions_24h"),
+                        last_filled.alias("_last"))
+            .where(F.col("h") <= F.col("_last"))
             .select(F.timestamp_seconds(F.col("h") * 3600).cast("timestamp_ntz").alias("block_timestamp"),
-                    F.coalesce(F.sum("usd").over(trailing), F.lit(0.0)).alias("usd_24h"),
-                    F.sum(F.coalesce("d", F.lit(0))).over(running).cast("long").alias("transactions_24h")))
+                    "usd_24h", "transactions_24h"))
 
 
 _E = f"WITH enriched AS ({ENRICHED_TRANSFERS_SQL})"

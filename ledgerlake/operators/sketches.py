@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import day_of, hour_bucket, normalize_address
-from ledgerlake.operators.metrics import one_hour
+from ledgerlake.operators.metrics import fill_hour_gaps
 
 HLL_RSD = 0.01
 HLL_LG_K = 14
@@ -33,13 +33,10 @@ def hourly_transactions_approx(enriched: DataFrame, rsd: float = HLL_RSD) -> Dat
     hourly = (enriched.where(F.col("block_timestamp").isNotNull())
               .withColumn("hour", hour_bucket("block_timestamp")).groupBy("hour")
               .agg(F.approx_count_distinct("transaction_hash", rsd).alias("estimate"),
-                   F.sum("amount_usd").alias("total_usd")))
-    grid = (hourly.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-            .select(F.explode(F.sequence("lo", "hi", one_hour())).alias("hour")))
-    return (grid.join(hourly, "hour", "left")
+                   F.coalesce(F.sum("amount_usd"), F.lit(0.0)).alias("total_usd")))
+    return (fill_hour_gaps(hourly, [], {"estimate": 0, "total_usd": 0.0})
             .select(F.col("hour").alias("block_timestamp"),
-                    F.coalesce("estimate", F.lit(0)).cast("long").alias("transaction_count_estimate"),
-                    F.coalesce("total_usd", F.lit(0.0)).alias("total_usd")))
+                    F.col("estimate").cast("long").alias("transaction_count_estimate"), "total_usd"))
 
 
 def daily_usd_percentiles(enriched: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:

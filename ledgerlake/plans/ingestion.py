@@ -146,22 +146,28 @@ def run_staged_vs_streamed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile(streamed: DataFrame, staged: DataFrame) -> DataFrame:
-    """Key counts per status: both, streamed_only, staged_only, amount_mismatch."""
-    key = ["tx", "event_index"]
+    """Key counts per status: both, streamed_only, staged_only, amount_mismatch.
+
+    Each side is read once: both are stacked as (key, amount, side), reduced to
+    distinct (key, amount) with the sides seen, then to one row per key.  A key
+    agrees when some amount was seen on both sides.  No joins, and every step
+    combines map-side, so a key with many copies stays cheap.
+    """
     s = streamed.select(F.lower("transaction_hash").alias("tx"), "event_index",
-                        F.col("raw_amount").alias("amount"))
+                        F.col("raw_amount").alias("amount"), F.lit(1).alias("in_s"), F.lit(0).alias("in_t"))
     t = staged.select(F.lower("transaction_hash").alias("tx"), "event_index",
-                      F.col("token_amount").cast("double").alias("amount"))
-    s_keys = s.select(*key).distinct().withColumn("in_s", F.lit(True))
-    t_keys = t.select(*key).distinct().withColumn("in_t", F.lit(True))
-    agreed = s.distinct().join(t.distinct(), [*key, "amount"], "left_semi").select(*key).distinct() \
-        .withColumn("agreed", F.lit(True))
-    keys = s_keys.join(t_keys, key, "full").join(agreed, key, "left")
-    both = F.col("in_s") & F.col("in_t")
+                      F.col("token_amount").cast("double").alias("amount"), F.lit(0).alias("in_s"),
+                      F.lit(1).alias("in_t"))
+    amounts = (s.unionByName(t).groupBy("tx", "event_index", "amount")
+               .agg(F.max("in_s").alias("in_s"), F.max("in_t").alias("in_t")))
+    keys = (amounts.groupBy("tx", "event_index")
+            .agg(F.max("in_s").alias("in_s"), F.max("in_t").alias("in_t"),
+                 F.max(F.col("in_s") * F.col("in_t")).alias("agreed")))
+    both = (F.col("in_s") == 1) & (F.col("in_t") == 1)
     counts = keys.agg(
-        F.count_if(F.coalesce(both, F.lit(False))).alias("both"),
-        F.count_if(F.col("in_s") & F.col("in_t").isNull()).alias("streamed_only"),
-        F.count_if(F.col("in_t") & F.col("in_s").isNull()).alias("staged_only"),
-        F.count_if(F.coalesce(both, F.lit(False)) & F.col("agreed").isNull()).alias("amount_mismatch"))
+        F.count_if(both).alias("both"),
+        F.count_if((F.col("in_s") == 1) & (F.col("in_t") == 0)).alias("streamed_only"),
+        F.count_if((F.col("in_s") == 0) & (F.col("in_t") == 1)).alias("staged_only"),
+        F.count_if(both & (F.col("agreed") == 0)).alias("amount_mismatch"))
     return counts.unpivot([], ["both", "streamed_only", "staged_only", "amount_mismatch"],
                           "status", "key_count")
