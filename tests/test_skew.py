@@ -39,10 +39,10 @@ def test_hot_key_dedupe_is_exact_and_combined_map_side(spark):
     assert hot[0]["block_timestamp"] == T0 and hot[0]["block_number"] == 0
     assert kept.count() == 20_000 + 1
     plan = kept._jdf.queryExecution().executedPlan().toString()
-    # The group limit runs before the shuffle too, so a hot key reaches one task
-    # as at most one row per upstream task.
+    # Rows are combined before the shuffle, so a hot key reaches one task as at
+    # most one row per upstream task.
     before_shuffle = plan.split("Exchange hashpartitioning(")[1]
-    assert "WindowGroupLimit" in before_shuffle
+    assert "partial_min" in before_shuffle
 
 
 def test_both_top1_plans_agree(spark):
