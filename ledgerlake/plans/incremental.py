@@ -51,8 +51,8 @@ def _date_filter(dates: Sequence[dt.date | None]):
 
 
 def _write_full_observed(df: DataFrame, path: str, ts_col: str) -> dict:
-    # The greatest time is observed during the write; a maximum is unaffected by
-    # the range partitioner's sampling pass over the same rows (a count would not be).
+    # The greatest time is observed during the write.  A maximum is unaffected if
+    # a task runs twice (after a lost executor); a count would not be, so none is taken.
     seen = Observation("full_build")
     write_full(df.observe(seen, F.max(ts_col).alias("max_ts")), path, ts_col)
     return {"mode": "full", "rows": None, "mark_after": seen.get["max_ts"]}

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,10 +92,15 @@ def insert_missing_rows(spark: SparkSession, target_path: str, source: DataFrame
     Existing target rows are never rewritten; the source is not deduplicated.
     """
     existing = spark.read.parquet(target_path).select(*keys)
-    new = source.join(existing, list(keys), "left_anti")
-    observed = Observation("insert_missing")
-    append(new.observe(observed, F.count(F.lit(1)).alias("rows")), target_path)
-    return int(observed.get["rows"])
+    # Counted from the rows themselves (kept for the write), not from task
+    # metrics, which a task re-run after a lost executor could count twice.
+    new = source.join(existing, list(keys), "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        added = new.count()
+        append(new, target_path)
+    finally:
+        new.unpersist()
+    return added
 
 
 _DECODED_WITH_FILE = """
