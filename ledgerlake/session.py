@@ -30,11 +30,18 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Streaming state (seen transfer keys, running hourly groups) grows with the data;
+# the RocksDB store keeps it on local disk with checkpointed snapshots instead of
+# executor heap.  It must be chosen before a query first starts from a checkpoint.
+STREAMING_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "ledgerlake", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's settings."""
+    """Create (or reuse) a session with the library's settings and a RocksDB state store."""
     # The web UI is a server; jobs here report through logs and event logs instead.
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.sql.streaming.stateStore.providerClass", STREAMING_STATE_STORE))
     if master:
         builder = builder.master(master)
     for key, value in SESSION_SETTINGS.items():

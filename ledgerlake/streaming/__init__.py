@@ -9,4 +9,8 @@ Exactly-once results come from three patterns:
   quarantine): a replayed batch overwrites its own ``batch_id`` folder;
 * keyed upserts of update-mode aggregates (hourly volume, reject counts,
   dedupe), where replaying a batch writes the same values again.
+
+Aggregation state has no watermark (late rows must still count), so it grows
+with the number of groups; sessions from ``session.build_session`` keep it in
+the RocksDB state store.
 """
