@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About 100 bytes per quote row: two million rows stay well under executor memory.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# A quote row takes roughly 150 bytes in a broadcast hash table, so one million
+# rows (~150 MB) is shipped once per executor and stays well within its memory.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
