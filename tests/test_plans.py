@@ -46,3 +46,24 @@ def test_reports_read_only_needed_columns(spark):
     plan = _plan(analytics.run_redelivered_transfers(spark, tables_dir("sf0.001")))
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "raw_amount" not in schema and "block_hash" not in schema
+
+
+def test_quote_join_beyond_the_broadcast_bound(spark):
+    from ledgerlake.operators import enrich
+    from ledgerlake.sources.tables import read_tables
+
+    from .conftest import same_rows
+    transfers, prices, metadata = read_tables(spark, tables_dir("odd"), "transfers", "prices", "asset_metadata")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = enrich.enrich_transfers(transfers, prices, metadata, broadcast_rows=10)
+        plan = _plan(shuffled)
+        rows = [tuple(r) for r in shuffled.collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan
+    broadcast = [tuple(r) for r in enrich.enrich_transfers(transfers, prices, metadata).collect()]
+    ok, detail = same_rows(rows, broadcast, rel=0.0)
+    assert ok, detail
