@@ -125,7 +125,8 @@ log = logging.getLogger(__name__)
 def refresh_enriched(spark: SparkSession, target_path: str, transfers: DataFrame,
                      prices: DataFrame, metadata: DataFrame,
                      lookback: dt.timedelta | None = None, mark=_UNKNOWN,
-                     quotes: DataFrame | None = None) -> dict:
+                     quotes: DataFrame | None = None,
+                     match_within: dt.timedelta | None = None) -> dict:
     """One incremental run of the enriched model.
 
     A missing or empty target gets a full build.  Otherwise only transfers
@@ -134,7 +135,8 @@ def refresh_enriched(spark: SparkSession, target_path: str, transfers: DataFrame
     on the transfer key.  Late rows at or before the mark are not loaded.  A
     caller that tracks the mark across runs may pass it to skip the scan; the
     summary's ``mark_after`` is the mark after this run.  ``quotes`` may pass
-    hourly quotes already computed from the same prices and metadata.
+    hourly quotes already computed from the same prices and metadata;
+    ``match_within`` bounds the search for replaced keys (see ``upsert_table``).
     """
     stored = stored_schema(spark, target_path)
     if mark is _UNKNOWN:
@@ -147,7 +149,8 @@ def refresh_enriched(spark: SparkSession, target_path: str, transfers: DataFrame
         return summary
     new_slice = transfers.where(newer_than(mark, lookback=lookback))
     batch = enrich_transfers(new_slice, prices, metadata, quotes=quotes)
-    summary = upsert_table(spark, target_path, batch, ENRICHED, target_schema=stored)
+    summary = upsert_table(spark, target_path, batch, ENRICHED, target_schema=stored,
+                           match_within=match_within)
     log.info("refresh of %s above %s: %s", target_path, mark, summary)
     summary["mark"] = mark
     if summary["mark_after"] is None or summary["mark_after"] < mark:

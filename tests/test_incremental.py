@@ -156,3 +156,15 @@ def test_full_build_replaces_the_table(spark):
     write_full(spark.createDataFrame([_row("a", 1, T0), _row("b", 1, T0 + dt.timedelta(days=1))], VIEW), path)
     write_full(spark.createDataFrame([_row("c", 1, T0 + dt.timedelta(days=5))], VIEW), path)
     assert [r["transaction_hash"] for r in read_table_at(spark, path, VIEW).collect()] == ["c"]
+
+
+def test_bounded_key_search_keeps_results_within_the_bound(spark):
+    path = fresh_dir(spark, "upsert-bounded")
+    days = [T0 + dt.timedelta(days=i) for i in range(6)]
+    upsert_table(spark, path, spark.createDataFrame([_row(f"k{i}", 1, d) for i, d in enumerate(days)], VIEW), VIEW)
+    # "k4" is re-delivered a day later; with a two-day bound its old date is still searched.
+    later = spark.createDataFrame([_row("k4", 1, days[5] + dt.timedelta(hours=1), 4.0)], VIEW)
+    summary = upsert_table(spark, path, later, VIEW, match_within=dt.timedelta(days=2))
+    assert days[4].date() in summary["dates"]
+    got = {r["transaction_hash"]: r["raw_amount"] for r in read_table_at(spark, path, VIEW).collect()}
+    assert got["k4"] == 4.0 and len(got) == 6
