@@ -21,9 +21,11 @@ from ledgerlake.plans.staging import (
 from ledgerlake.plans.valuation import FIRST_RUN_END, OVERLAP_START
 from ledgerlake.schemas import STAGED_TRANSFERS, TRANSFERS
 from ledgerlake.session import configure, fresh_dir
-from ledgerlake.sources.sinks import append, append_prices, append_transfers
+from ledgerlake.sources.sinks import append, append_prices, append_transfers, read_table_at
 from ledgerlake.sources.tables import read_table, read_tables
 
+# Decoded quote rows, as appended to a prices table.
+QUOTES = "blockchain string, token_address string, timestamp timestamp_ntz, usd_price double, inserted_at timestamp_ntz"
 # Root of the staged log folder as it appears in the listing.
 STAGE_PREFIX = "s3://example-chain-archive/eth/"
 CHAIN = "ethereum"
@@ -41,7 +43,7 @@ def run_decode_transfer_frames(spark: SparkSession, tables_dir: str) -> DataFram
         append_transfers(ingest.decoded_transfers(classified, CHAIN), f"{out}/transfers")
     finally:
         classified.unpersist()
-    return spark.read.parquet(f"{out}/transfers").select(*TRANSFERS.fieldNames())
+    return read_table_at(spark, f"{out}/transfers", TRANSFERS)
 
 
 def run_rejected_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +63,7 @@ def run_decode_price_responses(spark: SparkSession, tables_dir: str) -> DataFram
     responses, watchlist = read_tables(spark, tables_dir, "price_responses", "watchlist")
     out = fresh_dir(spark, "prices")
     append_prices(ingest.decode_price_responses(responses, watchlist), out)
-    return spark.read.parquet(out)
+    return spark.read.schema(QUOTES).parquet(out)
 
 
 def run_price_fallback_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,7 +91,7 @@ def insert_missing_rows(spark: SparkSession, target_path: str, source: DataFrame
 
     Existing target rows are never rewritten; the source is not deduplicated.
     """
-    existing = spark.read.parquet(target_path).select(*keys)
+    existing = spark.read.schema(source.schema).parquet(target_path).select(*keys)
     # Counted from the rows themselves (kept for the write), not from task
     # metrics, which a task re-run after a lost executor could count twice.
     new = source.join(existing, list(keys), "left_anti").persist(StorageLevel.MEMORY_AND_DISK)

@@ -79,3 +79,17 @@ def test_reject_reason_counts_match_python(spark):
     actual = [tuple(r) for r in run_reject_reason_counts(spark, tables_dir(FOLDER)).collect()]
     ok, detail = same_rows(actual, [(k[0], k[1], v) for k, v in counts.items()])
     assert ok, detail
+
+
+def test_jobs_read_back_empty_outputs(spark):
+    """A run that produces no rows still returns an empty, typed result."""
+    from ledgerlake.schemas import TRANSFERS
+    from ledgerlake.sources.sinks import append_transfers, read_table_at
+    path = fresh_dir(spark, "empty-transfers")
+    append_transfers(spark.createDataFrame([], TRANSFERS), path)
+    assert read_table_at(spark, path, TRANSFERS).count() == 0
+    target = fresh_dir(spark, "empty-staged")
+    logs, contracts, _ = _inputs(spark)
+    decoded = decode_raw_logs(logs, contracts)
+    append(decoded.where("false"), target)
+    assert insert_missing_rows(spark, target, decoded) == decoded.count()
