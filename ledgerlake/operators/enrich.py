@@ -90,8 +90,14 @@ def hourly_quotes(prices: DataFrame, metadata: DataFrame,
     """The hourly quote table, hinted for broadcast when its row count is within the bound.
 
     It grows with tokens x hours, not with transfers, so it is normally small.
+    Each quote row stands for a distinct (token, hour) of the prices, so the
+    prices' row count bounds it; that count needs no column reads, and only
+    when it exceeds the bound are the quotes themselves counted.
     """
-    return broadcast_if_small(hourly_price(price_view(prices, metadata)), broadcast_rows)
+    quotes = hourly_price(price_view(prices, metadata))
+    if broadcast_rows > 0 and prices.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        return F.broadcast(quotes)
+    return broadcast_if_small(quotes, broadcast_rows)
 
 
 def enrich_transfers(transfers: DataFrame, prices: DataFrame, metadata: DataFrame,
