@@ -14,6 +14,7 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,8 +84,9 @@ def upsert_table(spark: SparkSession, target_path: str, batch: DataFrame, schema
     require_same_schema(stored, batch.schema)
 
     staging = staging_path or fresh_dir(spark, "upsert-staging")
-    with_block_date(batch, ts_col).write.mode("overwrite").parquet(f"{staging}/batch")
-    incoming = read_partitioned(spark, f"{staging}/batch", schema).cache()
+    # The batch is deterministic, so it is kept (memory, spilling to disk) rather
+    # than staged: a lost executor recomputes its part from the lineage.
+    incoming = with_block_date(batch.select(*schema.fieldNames()), ts_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = incoming.agg(F.count(F.lit(1)).alias("rows"), F.max(ts_col).alias("max_ts"),
                              F.collect_set(F.coalesce(F.col(DATE_COLUMN).cast("string"),
