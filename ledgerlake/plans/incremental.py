@@ -2,9 +2,10 @@
 
 Upsert on plain Parquet rewrites only the affected ``block_date`` partitions:
 the dates of the incoming rows plus the old dates of the keys they replace
-(an update can move a row to a later date).  The incoming batch and the merged
-partitions are first written to a staging folder, so the target is never read
-while it is overwritten, and a lost executor only repeats the stage it was in.
+(an update can move a row to a later date).  The merged partitions are first
+written to a staging folder, so the target is never read while it is
+overwritten; the incoming batch is persisted, and a lost executor recomputes its
+part from the lineage.
 Dates left without rows are cleared.  One writer per table at a time.
 """
 
