@@ -182,6 +182,29 @@ def address_net_flows(enriched: DataFrame) -> DataFrame:
                     "transfers_in", "transfers_out"))
 
 
+def address_daily_balances(enriched: DataFrame) -> DataFrame:
+    """End-of-day token balance per chain, token and address, on days the address moved.
+
+    Daily net flow (received minus sent, rows with an amount and a time only,
+    the zero address included) accumulated over the address's days.  The
+    running window holds one row per address and active day, so it is bounded
+    by the number of days.
+    """
+    sides = F.explode(F.array(
+        F.struct(F.col("to_address").alias("address"), F.col("amount").alias("delta")),
+        F.struct(F.col("from_address").alias("address"), (-F.col("amount")).alias("delta")),
+    )).alias("side")
+    daily = (_timed(enriched).where(F.col("amount").isNotNull())
+             .select("blockchain", "token_address", day_of("block_timestamp").alias("day"), sides)
+             .select("blockchain", "token_address", "day", "side.*")
+             .where(F.col("address").isNotNull())
+             .groupBy("blockchain", "token_address", "address", "day")
+             .agg(F.sum("delta").alias("net_amount")))
+    running = (Window.partitionBy("blockchain", "token_address", "address").orderBy("day")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return daily.withColumn("balance", F.sum("net_amount").over(running))
+
+
 def large_transfers(enriched: DataFrame, threshold: float = 1_000_000.0) -> DataFrame:
     """Enriched transfers worth at least ``threshold`` USD."""
     return enriched.where(F.col("amount_usd") >= F.lit(threshold))
@@ -345,6 +368,20 @@ SELECT blockchain, token_address, address, sum(a_in)::DOUBLE AS amount_in, sum(a
 FROM legs GROUP BY 1, 2, 3
 """
 
+ADDRESS_DAILY_BALANCES_SQL = f"""{_E}
+, legs AS (
+  SELECT blockchain, token_address, CAST(block_timestamp AS DATE) AS day, to_address AS address, amount AS delta
+  FROM enriched WHERE amount IS NOT NULL AND block_timestamp IS NOT NULL AND to_address IS NOT NULL
+  UNION ALL
+  SELECT blockchain, token_address, CAST(block_timestamp AS DATE), from_address, -amount
+  FROM enriched WHERE amount IS NOT NULL AND block_timestamp IS NOT NULL AND from_address IS NOT NULL),
+daily AS (SELECT blockchain, token_address, address, day, sum(delta) AS net_amount FROM legs GROUP BY 1, 2, 3, 4)
+SELECT blockchain, token_address, address, day, net_amount,
+       sum(net_amount) OVER (PARTITION BY blockchain, token_address, address ORDER BY day
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
+FROM daily
+"""
+
 LARGE_TRANSFERS_SQL = f"""{_E}
 SELECT * FROM enriched WHERE amount_usd >= 1000000.0
 """

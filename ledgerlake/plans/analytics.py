@@ -75,6 +75,11 @@ def run_address_net_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.address_net_flows(enriched_source(spark, tables_dir))
 
 
+def run_address_daily_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-of-day token balance per chain, token and address, from cumulative net flows."""
+    return metrics.address_daily_balances(enriched_source(spark, tables_dir))
+
+
 def run_large_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched transfers worth at least one million USD."""
     return metrics.large_transfers(enriched_source(spark, tables_dir))

@@ -63,6 +63,7 @@ CASES = {
     "insert_missing": (ingestion.run_insert_missing, staging.INSERT_MISSING_SQL),
     "rows_inserted": (ingestion.run_rows_inserted, staging.ROWS_INSERTED_SQL),
     "quote_lookahead": (analytics.run_quote_lookahead, reports.QUOTE_LOOKAHEAD_SQL),
+    "address_daily_balances": (analytics.run_address_daily_balances, metrics.ADDRESS_DAILY_BALANCES_SQL),
 }
 
 
