@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.leaks import find_leaks
+from ledgerlake.llm.packing import pack_pieces, token_pieces
 from ledgerlake.llm.repeats import cut_repeats
+from ledgerlake.llm.sharding import place_in_shards, rendezvous_shard
+from ledgerlake.llm.token_counts import count_tokens
+from ledgerlake.llm.vector_search import top_inner_products
 from ledgerlake.llm.workers import ship_library
 from ledgerlake.session import configure
 
@@ -23,3 +30,47 @@ def run_cut_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = cut_repeats(read_table(spark, tables_dir, "documents"))
     words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def run_pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 4096 tokens."""
+    pieces = token_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return pack_pieces(digests).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def run_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector, by exact integer inner product."""
+    return top_inner_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+SHARDS = 8
+
+
+def run_shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and place of every document among eight, and its shard if there were nine."""
+    docs = read_table(spark, tables_dir, "documents")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    dealt = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+                        F.lit("key").alias("law"), rendezvous_shard(F.col("doc_id"), [1.0] * SHARDS).alias("shard"),
+                        rendezvous_shard(F.col("doc_id"), [1.0] * (SHARDS + 1)).alias("grown_shard"))
+    return place_in_shards(dealt).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+TOKEN_LIMIT = 512
+
+
+def run_count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 512."""
+    counts = count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def run_find_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold the text of a benchmark item, with the share of the item found."""
+    return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
