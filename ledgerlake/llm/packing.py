@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.llm.tokenizing import remembered, tokenizer_source
+from ledgerlake.session import fresh_dir
 
 PIECES_PER_GROUP = 16_384
 
@@ -88,7 +89,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, length_col: str = "leng
     Pieces keep all their columns; those of length 0 or null, or over ``capacity``, are refused.
     Groups of about ``PIECES_PER_GROUP`` pieces are packed apart, dealt by a hash of the whole
     row; each leaves one badly filled window or so. Sequence ids are unique, not gapless.
+    The pieces are written to the shared folder first, as they are costly to make twice.
     """
+    path = fresh_dir(pieces.sparkSession, "token-pieces")
+    pieces.write.parquet(path)
+    pieces = pieces.sparkSession.read.schema(pieces.schema).parquet(path)
     plain = [c for c, kind in pieces.dtypes if "map" not in kind]
     groups = pieces.count() // PIECES_PER_GROUP + 1
     group = "packed_in"
