@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST_CHUNK = 8 << 20
 
 
-def in_chunks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int, int]:
-    """Columns chunk, id and text; the number of chunks; the text bytes of a chunk, about.
+def in_chunks(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> tuple[DataFrame, int, int]:
+    """Columns chunk, id, text and those of ``more``; the number of chunks; the text bytes of a chunk, about.
 
     Chunks grow with the square root of the corpus, so the arrays between all chunks and
     all shards stay few and long: 8 MB up to about 250 GB of text, 200 MB at 150 TB.
@@ -26,5 +26,5 @@ def in_chunks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, i
     chunk_bytes = max(LEAST_CHUNK, 16 * math.isqrt(size))
     chunks = size // chunk_bytes + 1
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
-    return rows.select(F.pmod(F.xxhash64("id", "text"), F.lit(chunks)).cast("int").alias("chunk"), "id", "text"), chunks, chunk_bytes
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), *more)
+    return rows.select(F.pmod(F.xxhash64("id", "text"), F.lit(chunks)).cast("int").alias("chunk"), "*"), chunks, chunk_bytes

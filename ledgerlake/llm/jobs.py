@@ -7,11 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.language_model import score_documents
 from ledgerlake.llm.leaks import find_leaks
+from ledgerlake.llm.licenses import find_licenses
 from ledgerlake.llm.packing import pack_pieces, token_pieces
 from ledgerlake.llm.repeats import cut_repeats
 from ledgerlake.llm.sharding import place_in_shards, rendezvous_shard
+from ledgerlake.llm.simhash import near_duplicates
 from ledgerlake.llm.token_counts import count_tokens
+from ledgerlake.llm.toxicity import score_toxicity, train_on
 from ledgerlake.llm.vector_search import top_inner_products
 from ledgerlake.llm.workers import ship_library
 from ledgerlake.session import configure
@@ -27,7 +31,7 @@ def run_cut_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``kept_sha256`` is the digest of the words that stay, joined by single spaces.
     """
-    kept = cut_repeats(read_table(spark, tables_dir, "documents"))
+    kept = cut_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
@@ -37,13 +41,18 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def run_pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pack_documents(docs: DataFrame) -> DataFrame:
     """Where every piece of every document lies in training sequences of 4096 tokens."""
-    pieces = token_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    pieces = token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pack_pieces(digests).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def run_pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training sequences of the whole documents table."""
+    return pack_documents(read_table(spark, tables_dir, "documents"))
+
+
 def run_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector, by exact integer inner product."""
     return top_inner_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
@@ -74,3 +83,32 @@ def run_count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_find_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold the text of a benchmark item, with the share of the item found."""
     return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and the near-duplicate group it belongs to."""
+    found = near_duplicates(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def run_find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that carry a licence notice, with the licence and the passage that names it."""
+    return find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+TOXIC_FROM = 0.3
+
+
+def run_score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document by a model fitted on three quarters of the labels."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = train_on(docs, read_table(spark, tables_dir, "labels"), ~held_out)
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def run_score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model trained on nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    found = score_documents(read_table(spark, tables_dir, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -18,6 +18,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.llm.chunks import in_chunks
 from ledgerlake.llm.wordhash import (Words, find_words, hash_windows, hash_words, mix, pack, text_bytes, text_column,
@@ -72,14 +74,16 @@ def _windows(texts: pa.ChunkedArray, window: int) -> tuple[np.ndarray, np.ndarra
 
 
 def cut_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id, n_words, n_removed and the text without its repeated words.
+    """The rows with the text rid of its repeated words, and what was counted: n_words and n_removed.
 
     A word goes if it lies in a run of ``window`` words that also stands in a document with a
     smaller id, judged on the texts as given. Null texts count as empty; shorter texts stay
     whole; rows without an id count as later than all others, and rows that share an id do
-    not cut each other. A text that loses nothing is returned as it was.
+    not cut each other. A text that loses nothing is returned as it was. All other columns
+    are kept; earlier columns named n_words or n_removed are replaced.
     """
-    parts, shards, width = in_chunks(docs, id_col, text_col)
+    kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    parts, shards, width = in_chunks(docs, id_col, text_col, F.struct(*(c for c in kept if c != text_col)).alias("row"))
 
     def sketch(key: tuple, table: pa.Table) -> pa.Table:
         found = _windows(table["text"], window)[3]
@@ -162,7 +166,7 @@ def cut_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_
         stays = np.cumsum(edge[:-1], dtype=np.int8) == 0
         kept = np.concatenate([[0], np.cumsum(stays)])[offsets]
         removed = np.bincount(words.row[gone], minlength=table.num_rows)
-        return pa.table({"id": table["id"], "n_words": pa.array(words.counts.astype(np.int64)),
+        return pa.table({"row": table["row"], "n_words": pa.array(words.counts.astype(np.int64)),
                          "n_removed": pa.array(removed.astype(np.int64)), "text": text_column(kept, data[stays])})
 
     cells = parts.groupBy("chunk").applyInArrow(sketch, "shard int, chunk int, line int, cells binary")
@@ -170,5 +174,6 @@ def cut_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_
     asked = parts.groupBy("chunk").cogroup(flags.groupBy("chunk")).applyInArrow(
         repeated, "shard int, chunk int, first binary, second binary, ids binary")
     known = asked.groupBy("shard").applyInArrow(earlier, "chunk int, first binary, second binary")
-    return (parts.groupBy("chunk").cogroup(known.groupBy("chunk"))
-            .applyInArrow(cut, "id long, n_words long, n_removed long, text string").withColumnRenamed("id", id_col))
+    counts = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("text", T.StringType())]
+    cleaned = parts.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(cut, T.StructType([parts.schema["row"], *counts]))
+    return cleaned.select(*(F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in kept), "n_words", "n_removed")
