@@ -95,7 +95,7 @@ def hourly_quotes(prices: DataFrame, metadata: DataFrame,
     when it exceeds the bound are the quotes themselves counted.
     """
     quotes = hourly_price(price_view(prices, metadata))
-    if broadcast_rows > 0 and prices.limit(broadcast_rows + 1).count() <= broadcast_rows:
+    if broadcast_rows > 0 and prices.count() <= broadcast_rows:
         return F.broadcast(quotes)
     return broadcast_if_small(quotes, broadcast_rows)
 

@@ -20,5 +20,5 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """``df`` hinted for broadcast when it has at most ``max_rows`` rows (one counting pass)."""
     if max_rows <= 0:
         return df
-    small = df.limit(max_rows + 1).count() <= max_rows
+    small = df.count() <= max_rows
     return F.broadcast(df) if small else df

@@ -16,7 +16,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,18 +52,40 @@ def _date_filter(dates: Sequence[dt.date | None]):
     return cond
 
 
-def _write_full_observed(df: DataFrame, path: str, ts_col: str) -> dict:
-    # The greatest time is observed during the write.  A maximum is unaffected if
-    # a task runs twice (after a lost executor); a count would not be, so none is taken.
-    seen = Observation("full_build")
-    write_full(df.observe(seen, F.max(ts_col).alias("max_ts")), path, ts_col)
-    return {"mode": "full", "rows": None, "mark_after": seen.get["max_ts"]}
+def _write_full_measured(df: DataFrame, path: str, ts_col: str) -> dict:
+    write_full(df, path, ts_col)
+    written = read_partitioned(df.sparkSession, path, df.schema)
+    return {"mode": "full", "rows": None, "mark_after": written.agg(F.max(ts_col)).first()[0]}
+
+
+OVERWRITES = "staging string, emptied array<date>, finished boolean"
+
+
+def _record(spark: SparkSession, target_path: str, staging: str, emptied: list, finished: bool) -> None:
+    spark.createDataFrame([(staging, emptied, finished)], OVERWRITES).coalesce(1).write.mode("append").parquet(
+        f"{target_path.rstrip('/')}_overwrites")
+
+
+def finish_overwrite(spark: SparkSession, target_path: str, schema: T.StructType, ts_col: str) -> bool:
+    """Repeat the partition overwrite that a stopped run began but did not finish, if there is one.
+
+    Each overwrite is recorded beside the target before it starts and after it
+    ends, with the staged copy it writes from; one writer per table.
+    """
+    path = f"{target_path.rstrip('/')}_overwrites"
+    if not table_exists(spark, path):
+        return False
+    runs = spark.read.schema(OVERWRITES).parquet(path)
+    left = runs.join(runs.where("finished").select("staging"), "staging", "left_anti").collect()
+    for run in left:
+        overwrite_partitions(spark, f"{run['staging']}/merged", target_path, schema, run["emptied"], ts_col)
+        _record(spark, target_path, run["staging"], run["emptied"], finished=True)
+    return bool(left)
 
 
 def upsert_table(spark: SparkSession, target_path: str, batch: DataFrame, schema: T.StructType,
                  keys: Sequence[str] = TRANSFER_KEY, ts_col: str = "block_timestamp",
-                 staging_path: str | None = None, target_schema: T.StructType | None = None,
-                 match_within: dt.timedelta | None = None) -> dict:
+                 staging_path: str | None = None, target_schema: T.StructType | None = None) -> dict:
     """Upsert ``batch`` (one row per key) into the table at ``target_path``.
 
     Matching keys are replaced, new keys inserted, other rows untouched.  The
@@ -74,14 +96,13 @@ def upsert_table(spark: SparkSession, target_path: str, batch: DataFrame, schema
     already read it.
 
     Finding the old dates of replaced keys scans the key columns of the whole
-    target.  When re-deliveries are known to arrive within a bounded delay,
-    ``match_within`` limits that search to dates from the batch's first date
-    minus the delay, which prunes the older partitions.
+    target.  An overwrite that a stopped run left unfinished is completed first.
     """
     keys = list(keys)
+    finish_overwrite(spark, target_path, schema, ts_col)
     stored = target_schema or stored_schema(spark, target_path)
     if stored is None:
-        return _write_full_observed(batch.select(*schema.fieldNames()), target_path, ts_col)
+        return _write_full_measured(batch.select(*schema.fieldNames()), target_path, ts_col)
     require_same_schema(stored, batch.schema)
 
     staging = staging_path or fresh_dir(spark, "upsert-staging")
@@ -97,12 +118,7 @@ def upsert_table(spark: SparkSession, target_path: str, batch: DataFrame, schema
             return {"mode": "upsert", "rows": 0, "dates": [], "emptied": [], "mark_after": None}
         new_dates = {dt.date.fromisoformat(d) if d else None for d in stats["dates"]}
         target = read_partitioned(spark, target_path, schema)
-        searched = target
-        known_dates = [d for d in new_dates if d is not None]
-        if match_within is not None and known_dates:
-            oldest = min(known_dates) - dt.timedelta(days=match_within.days + 1)
-            searched = target.where(F.col(DATE_COLUMN) >= F.lit(oldest))
-        moved = {r[0] for r in searched.join(incoming.select(*keys), keys, "left_semi")
+        moved = {r[0] for r in target.join(incoming.select(*keys), keys, "left_semi")
                  .select(DATE_COLUMN).distinct().collect()}
         dates = sorted(new_dates | moved, key=str)
         merged = untouched_rows(target.where(_date_filter(dates)), incoming, keys).unionByName(incoming)
@@ -117,7 +133,9 @@ def upsert_table(spark: SparkSession, target_path: str, batch: DataFrame, schema
         present = {r[0] for r in read_partitioned(spark, f"{staging}/merged", schema)
                    .where(_date_filter(left_only)).select(DATE_COLUMN).distinct().collect()}
         emptied = [d for d in left_only if d not in present]
+    _record(spark, target_path, staging, emptied, finished=False)
     overwrite_partitions(spark, f"{staging}/merged", target_path, schema, emptied, ts_col)
+    _record(spark, target_path, staging, emptied, finished=True)
     return {"mode": "upsert", "rows": rows, "dates": dates, "emptied": emptied, "mark_after": stats["max_ts"]}
 
 
@@ -128,8 +146,7 @@ log = logging.getLogger(__name__)
 def refresh_enriched(spark: SparkSession, target_path: str, transfers: DataFrame,
                      prices: DataFrame, metadata: DataFrame,
                      lookback: dt.timedelta | None = None, mark=_UNKNOWN,
-                     quotes: DataFrame | None = None,
-                     match_within: dt.timedelta | None = None) -> dict:
+                     quotes: DataFrame | None = None) -> dict:
     """One incremental run of the enriched model.
 
     A missing or empty target gets a full build.  Otherwise only transfers
@@ -138,22 +155,23 @@ def refresh_enriched(spark: SparkSession, target_path: str, transfers: DataFrame
     on the transfer key.  Late rows at or before the mark are not loaded.  A
     caller that tracks the mark across runs may pass it to skip the scan; the
     summary's ``mark_after`` is the mark after this run.  ``quotes`` may pass
-    hourly quotes already computed from the same prices and metadata;
-    ``match_within`` bounds the search for replaced keys (see ``upsert_table``).
+    hourly quotes already computed from the same prices and metadata.  An
+    overwrite that a stopped run left unfinished is completed before the mark is
+    read, so that no row of that run is skipped.
     """
+    finish_overwrite(spark, target_path, ENRICHED, "block_timestamp")
     stored = stored_schema(spark, target_path)
     if mark is _UNKNOWN:
         mark = (high_water_mark_value(read_partitioned(spark, target_path, ENRICHED))
                 if stored is not None else None)
     if mark is None:
-        summary = _write_full_observed(enrich_transfers(transfers, prices, metadata, quotes=quotes),
+        summary = _write_full_measured(enrich_transfers(transfers, prices, metadata, quotes=quotes),
                                        target_path, "block_timestamp")
         summary["mark"] = None
         return summary
     new_slice = transfers.where(newer_than(mark, lookback=lookback))
     batch = enrich_transfers(new_slice, prices, metadata, quotes=quotes)
-    summary = upsert_table(spark, target_path, batch, ENRICHED, target_schema=stored,
-                           match_within=match_within)
+    summary = upsert_table(spark, target_path, batch, ENRICHED, target_schema=stored)
     log.info("refresh of %s above %s: %s", target_path, mark, summary)
     summary["mark"] = mark
     if summary["mark_after"] is None or summary["mark_after"] < mark:

@@ -158,13 +158,32 @@ def test_full_build_replaces_the_table(spark):
     assert [r["transaction_hash"] for r in read_table_at(spark, path, VIEW).collect()] == ["c"]
 
 
-def test_bounded_key_search_keeps_results_within_the_bound(spark):
-    path = fresh_dir(spark, "upsert-bounded")
-    days = [T0 + dt.timedelta(days=i) for i in range(6)]
-    upsert_table(spark, path, spark.createDataFrame([_row(f"k{i}", 1, d) for i, d in enumerate(days)], VIEW), VIEW)
-    # "k4" is re-delivered a day later; with a two-day bound its old date is still searched.
-    later = spark.createDataFrame([_row("k4", 1, days[5] + dt.timedelta(hours=1), 4.0)], VIEW)
-    summary = upsert_table(spark, path, later, VIEW, match_within=dt.timedelta(days=2))
-    assert days[4].date() in summary["dates"]
-    got = {r["transaction_hash"]: r["raw_amount"] for r in read_table_at(spark, path, VIEW).collect()}
-    assert got["k4"] == 4.0 and len(got) == 6
+def test_a_key_that_returns_after_weeks_is_stored_once(spark):
+    path = fresh_dir(spark, "upsert-late")
+    days = [T0 + dt.timedelta(days=i) for i in (0, 1, 20)]
+    upsert_table(spark, path, spark.createDataFrame([_row("k0", 1, days[0]), _row("k1", 1, days[1])], VIEW), VIEW)
+    upsert_table(spark, path, spark.createDataFrame([_row("k0", 1, days[2], 4.0)], VIEW), VIEW)
+    got = sorted((r["transaction_hash"], r["raw_amount"]) for r in read_table_at(spark, path, VIEW).collect())
+    assert got == [("k0", 4.0), ("k1", 1.0)]
+
+
+def test_a_stopped_overwrite_is_finished_by_the_next_run(spark, monkeypatch):
+    from ledgerlake.plans import incremental
+    path = fresh_dir(spark, "upsert-stopped")
+    days = [T0 + dt.timedelta(days=i) for i in range(4)]
+    upsert_table(spark, path, spark.createDataFrame([_row("a", 1, days[0])], VIEW), VIEW)
+    whole = incremental.overwrite_partitions
+
+    def stops_after_newest_date(session, staged, target, schema, emptied, ts_col="block_timestamp"):
+        newest = session.read.parquet(staged).where(F.col("block_date") == F.lit(days[2].date()))
+        newest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block_date").parquet(target)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(incremental, "overwrite_partitions", stops_after_newest_date)
+    batch = spark.createDataFrame([_row("b", 1, days[1]), _row("c", 1, days[2])], VIEW)
+    with pytest.raises(RuntimeError):
+        upsert_table(spark, path, batch, VIEW)
+    monkeypatch.setattr(incremental, "overwrite_partitions", whole)
+    upsert_table(spark, path, spark.createDataFrame([_row("d", 1, days[3])], VIEW), VIEW)
+    assert sorted(r["transaction_hash"] for r in read_table_at(spark, path, VIEW).collect()) == ["a", "b", "c", "d"]
+    assert not incremental.finish_overwrite(spark, path, VIEW, "block_timestamp")

@@ -29,14 +29,14 @@ def test_views_and_dimension(spark):
     assert spark.sql("SELECT count(*) AS n FROM transfers").first()["n"] > 0
     # Made-up seed rows in the dimension's shape; one key is entered twice on purpose.
     seed = seed_asset_metadata(spark, [
-        ("usd-coin", "usdc", "USDC", "ethereum", "0xa0b86991c6218b36c1d19d4a2e9eb0ce3606eb48", 18, "feed"),
-        ("usd-coin", "usdc", "USDC", "ethereum", "0xa0b86991c6218b36c1d19d4a2e9eb0ce3606eb48", 6, "feed"),
-        ("tether-gold", "xaut", "Tether Gold", "ethereum", "0x68749665ff8d2d112fa859aa293f07a622782f38", 6, "feed"),
+        ("mock-apple", "mapl", "Mock Apple", "testchain", "0x00000000000000000000000000000000000a1111", 9, "orchard"),
+        ("mock-apple", "mapl", "Mock Apple", "testchain", "0x00000000000000000000000000000000000a1111", 4, "orchard"),
+        ("mock-plum", "mplm", "Mock Plum", "testchain", "0x00000000000000000000000000000000000b2222", 11, "orchard"),
     ])
     create_tables(spark, "ledger_test")
     broken = load_dimension(spark, "ledger_test", seed).collect()
     assert [(r["token_address"], r["row_count"]) for r in broken] == [
-        ("0xa0b86991c6218b36c1d19d4a2e9eb0ce3606eb48", 2)]
+        ("0x00000000000000000000000000000000000a1111", 2)]
     stored = spark.table("ledger_test.asset_metadata")
     assert stored.count() == 3
     assert stored.schema["decimals"].dataType == ASSET_METADATA["decimals"].dataType
