@@ -214,11 +214,13 @@ def train_on(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = 1
     The sample is drawn by a hash of the id from the labelled rows that ``usable``, an
     expression over the labels, allows. Rows with a null text or label are left out.
     """
-    marked = labels.filter(usable).select(F.col(id_col).alias("marked"), F.col(label_col).cast("int").alias("label")).filter("label in (0, 1)")
+    marked = labels.filter(usable).select(F.col(id_col).alias("marked"), F.col(label_col).cast("int").alias("label"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).filter(F.octet_length("text") <= longest)
-    rows = texts.join(marked, F.col("id") == F.col("marked"))
-    drawn = [rows.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(n).select("text", "label").collect()
-             for label, n in ((1, sample), (0, 2 * sample))]
+    drawn = []
+    for label, size in ((1, sample), (0, 2 * sample)):
+        # The labels alone are ranked; the few chosen ids then fetch their texts.
+        chosen = marked.filter(F.col("label") == label).orderBy(F.xxhash64("marked"), "marked").limit(size)
+        drawn.append(texts.join(F.broadcast(chosen), F.col("id") == F.col("marked")).select("text", "label").collect())
     # Sorted from their ends, toxic and clean texts are mixed, and the order is the same in every run.
     return train(sorted(((bytes(r["text"]), r["label"]) for part in drawn for r in part), key=lambda t: t[0][::-1]))
 
