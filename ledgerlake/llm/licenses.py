@@ -66,18 +66,24 @@ def find_licenses(docs: DataFrame, dice: float = 0.8, notices: list[tuple[str, s
     before their words are paired, and wordings of unfit size before they are compared.
     Null and empty texts have no licence; repeated documents are counted as one.
     """
-    spark = docs.sparkSession
-    templates = notice_table(spark, notices)
-    sizes = templates.agg(F.min("pairs_in_template"), F.max("pairs_in_template")).first()
-    # 2 * min(m, n) / (m + n) bounds the coefficient of sets of m and n pairs.
-    least, most = sizes[0] * dice / (2 - dice), sizes[1] * (2 - dice) / dice
+    templates = notice_table(docs.sparkSession, notices)
+    least_pairs, most_pairs, every_pair = templates.agg(
+        F.min("pairs_in_template"), F.max("pairs_in_template"), F.array_distinct(F.flatten(F.collect_list("pairs")))).first()
+    # 2 * min(m, n) / (m + n) bounds the coefficient of sets of m and n pairs, so neither is under this share of the other.
+    share = dice / (2 - dice)
+    least, most = least_pairs * share, most_pairs / share
     text = F.col(text_col).cast("string")
     passages = F.array_distinct(F.concat(F.split(text, r"\R"), F.split(text, r"\R[\t ]*\R")))
     # A passage of n distinct pairs has at least n + 1 words, so at least 2n + 1 characters; long ones may repeat theirs.
-    lines = docs.select(F.col(id_col).alias("id"), F.explode(passages).alias("passage")).filter(F.length("passage") > 2 * least)
-    fit = (lines.withColumn("words", normalised_words(F.col("passage"))).filter(F.size("words") > least)
-           .withColumn("pairs", word_pairs(F.col("words"))).withColumn("pairs_in_passage", F.size("pairs"))
-           .filter(F.col("pairs_in_passage").between(least, most)))
+    # One expression inside explode: filters on its result cannot be moved below it, where they would pair the words again.
+    worded = F.transform(F.filter(passages, lambda p: F.length(p) > 2 * least),
+                         lambda p: F.struct(p.alias("passage"), normalised_words(p).alias("words")))
+    paired = F.transform(F.filter(worded, lambda p: F.size(p["words"]) > least),
+                         lambda p: F.struct(p["passage"].alias("passage"), word_pairs(p["words"]).alias("pairs")))
+    # At least ``share`` of a passage's pairs stand in the wording it matches, so in all wordings together.
+    fit = F.filter(F.filter(paired, lambda p: F.size(p["pairs"]).between(least, most)),
+                   lambda p: F.size(F.array_intersect(p["pairs"], F.lit(every_pair))) >= F.lit(share - 1e-9) * F.size(p["pairs"]))
+    fit = docs.select(F.col(id_col).alias("id"), F.inline(fit)).withColumn("pairs_in_passage", F.size("pairs"))
     known = templates.select("template", "license", "pairs_in_template", F.explode("pairs").alias("pair"))
     m, n = F.col("pairs_in_template"), F.col("pairs_in_passage")
     shared = (fit.select("id", "passage", "pairs_in_passage", F.explode("pairs").alias("pair"))

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 
 REMEMBERED = 1_000_000
-_LOADED: dict[tuple[str, str], tuple] = {}
+_KNOWN: dict[str, dict] = {}
 
 
 def tokenizer_source(path: str) -> str:
@@ -19,27 +20,33 @@ def tokenizer_source(path: str) -> str:
         return file.read()
 
 
-def remembered(source: str, what: str, of: Callable) -> tuple[dict, Callable[[Iterable], None]]:
+@lru_cache(maxsize=1)
+def load_tokenizer(source: str):
+    """The tokenizer of a file's content, kept for the tasks that follow in the same worker."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
+    tokenizer = Tokenizer.from_str(source)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def remembered(source: str, of: Callable) -> tuple[dict, Callable[[Iterable[bytes]], None]]:
     """The worker's dictionary from words to ``of(encoding)``, and a function that adds missing words.
 
     The dictionary starts anew beyond ``REMEMBERED`` words, which bounds its memory.
     """
-    from tokenizers import Tokenizer
-
-    if (source, what) not in _LOADED:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
-        _LOADED.clear()
-        _LOADED[source, what] = Tokenizer.from_str(source), {}
-        _LOADED[source, what][0].no_truncation()
-        _LOADED[source, what][0].no_padding()
-    tokenizer, known = _LOADED[source, what]
+    if source not in _KNOWN:
+        _KNOWN.clear()
+    known = _KNOWN.setdefault(source, {})
 
-    def learn(words: Iterable) -> None:
+    def learn(words: Iterable[bytes]) -> None:
         missing = [w for w in words if w not in known]
         if len(known) + len(missing) > REMEMBERED:
             known.clear()
             missing = list(words)
-        texts = [w.decode() if isinstance(w, bytes) else w for w in missing]
-        known.update(zip(missing, map(of, tokenizer.encode_batch_fast(texts, add_special_tokens=False))))
+        encoded = load_tokenizer(source).encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
+        known.update(zip(missing, map(of, encoded)))
 
     return known, learn
