@@ -3,6 +3,7 @@
 from ledgerlake.functions.amounts import scale_amount, usd_value
 from ledgerlake.functions.fields import (
     normalize_address,
+    is_json,
     parse_quotes,
     pick_quote,
     relative_path,
@@ -29,6 +30,6 @@ from ledgerlake.functions.times import (
 __all__ = [
     "TRANSFER_TOPIC", "day_of", "epoch_hours", "epoch_to_timestamp", "hex_to_decimal",
     "hex_to_double", "hex_to_long", "hour_bucket", "ingestion_time", "is_hex",
-    "normalize_address", "parse_quotes", "pick_quote", "relative_path", "scale_amount",
+    "is_json", "normalize_address", "parse_quotes", "pick_quote", "relative_path", "scale_amount",
     "strip_hex", "to_second", "topic", "topic_to_address", "usd_value",
 ]

@@ -116,6 +116,22 @@ def enrich_transfers(transfers: DataFrame, prices: DataFrame, metadata: DataFram
     return value_transfers(join_hourly_price(kept, quotes))
 
 
+def changed_values(stored: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Stored enriched rows that these hourly quotes value differently.
+
+    ``amount`` and ``amount_usd`` are the new values, ``old_amount`` and ``old_amount_usd``
+    the stored ones.  NULL to NULL is no change.
+    """
+    old = {"amount": "old_amount", "amount_usd": "old_amount_usd"}
+    quote = quotes.select("blockchain", "token_address", "hour", "usd_price", "decimals")
+    return (stored.withColumnsRenamed(old).withColumn("hour", hour_bucket("block_timestamp"))
+            .join(quote, ["blockchain", "token_address", "hour"], "left")
+            .withColumn("amount", scale_amount(F.col("raw_amount"), F.col("decimals")))
+            .withColumn("amount_usd", usd_value(F.col("raw_amount"), F.col("usd_price"), F.col("decimals")))
+            .where(~(F.struct("amount", "amount_usd").eqNullSafe(F.struct(*old.values()))))
+            .select(*ENRICHED_COLUMNS, *old.values()))
+
+
 def order_transfers(df: DataFrame) -> DataFrame:
     """Time ascending, then event index descending (the model's presentation order)."""
     return df.orderBy(F.col("block_timestamp").asc_nulls_last(), F.col("event_index").desc_nulls_last())

@@ -21,6 +21,7 @@ from ledgerlake.functions import (
     hex_to_double,
     hex_to_long,
     is_hex,
+    is_json,
     normalize_address,
     parse_quotes,
     pick_quote,
@@ -55,13 +56,9 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     res = F.col("_frame.params.result")
     topics = F.from_json(res.getField("topics"), "array<string>")
     # The typed parse also fails on valid JSON of another shape (a list, a scalar,
-    # a non-object params or result); such frames carry no notification and are
-    # ignored.  Only the rare failed rows are re-checked for plain validity, and an
-    # object followed by anything but whitespace is not valid JSON.
+    # a non-object params or result); such frames carry no notification and are ignored.
     failed = F.col("_frame._corrupt_record").isNotNull() | F.col("_frame").isNull()
-    invalid = F.when(failed, F.try_parse_json("message").isNull()).otherwise(F.lit(False))
-    trailing = F.col("message").rlike(r"^\s*\{") & ~F.col("message").rlike(r"\}\s*$")
-    bad_json = invalid | trailing
+    bad_json = ~is_json(F.col("message"))
     block_number = hex_to_long(res.getField("blockNumber"))
     event_index = hex_to_long(res.getField("logIndex"))
     data = res.getField("data")

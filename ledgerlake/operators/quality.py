@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.schemas import DECLARED_RULES, TRANSFER_KEY
+from ledgerlake.schemas import DECLARED_RULES, ENRICHED, TRANSFER_KEY
 
 
 class SchemaChangeError(ValueError):
@@ -85,6 +85,23 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+def table_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Keys on which two enriched tables disagree, with both times and USD values.
+
+    ``status`` is 'missing' (only in ``rebuilt``), 'extra' (only in ``kept``) or 'changed'
+    (another column differs; NULL equals NULL).  Both tables hold one row per key.
+    """
+    values = [c for c in ENRICHED.fieldNames() if c not in TRANSFER_KEY]
+    old, new = (df.select(*TRANSFER_KEY, F.struct(*values).alias(side))
+                for df, side in ((kept, "kept"), (rebuilt, "rebuilt")))
+    status = (F.when(F.col("kept").isNull(), "missing").when(F.col("rebuilt").isNull(), "extra")
+              .when(~F.col("kept").eqNullSafe(F.col("rebuilt")), "changed"))
+    return (old.join(new, TRANSFER_KEY, "full").withColumn("status", status).where(F.col("status").isNotNull())
+            .select(*TRANSFER_KEY, "status", F.col("kept.block_timestamp").alias("kept_timestamp"),
+                    F.col("rebuilt.block_timestamp").alias("rebuilt_timestamp"),
+                    F.col("kept.amount_usd").alias("kept_usd"), F.col("rebuilt.amount_usd").alias("rebuilt_usd")))
+
+
 def require_same_schema(target: T.StructType, batch: T.StructType) -> None:
     """Refuse a write whose column names, order or types differ (nullability ignored)."""
     if _shape(target) != _shape(batch):

@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import enrich, ingest, metrics, reports, sketches
-from ledgerlake.plans.valuation import enriched_source
+from ledgerlake.plans.valuation import build_enriched_table, enriched_source, read_enriched
+from ledgerlake.schemas import ENRICHED
+from ledgerlake.session import fresh_dir
 from ledgerlake.sources.tables import read_table, read_tables
 
 # The dashboard's example range: 2024-03-10 through midnight starting 2024-03-12.
@@ -23,6 +25,14 @@ def run_transfers_between(spark: SparkSession, tables_dir: str, start: dt.date =
     return metrics.transfers_between(enriched_source(spark, tables_dir), start, end)
 
 
+def run_enriched_by_block_date(spark: SparkSession, tables_dir: str, start: dt.date = RANGE_START,
+                               end: dt.date = RANGE_END) -> DataFrame:
+    """The same range read from the stored enriched table, of which only the dates asked for are touched."""
+    path = fresh_dir(spark, "enriched_transfers")
+    build_enriched_table(spark, tables_dir, path)
+    return metrics.transfers_between(read_enriched(spark, path), start, end).select(*ENRICHED.fieldNames())
+
+
 def run_hourly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard series: hourly USD volume and distinct transactions, empty hours filled with zeros."""
     return metrics.hourly_metrics(enriched_source(spark, tables_dir))

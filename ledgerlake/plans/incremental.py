@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.operators.enrich import enrich_transfers, hourly_price, price_view
+from ledgerlake.operators.enrich import changed_values, enrich_transfers, hourly_price, hourly_quotes, price_view
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.incremental import high_water_mark_value, newer_than, untouched_rows
 from ledgerlake.operators.quality import require_same_schema
@@ -30,6 +30,7 @@ from ledgerlake.sources.sinks import (
     DATE_COLUMN,
     overwrite_partitions,
     read_partitioned,
+    read_table_at,
     table_exists,
     with_block_date,
     write_full,
@@ -179,6 +180,22 @@ def refresh_enriched(spark: SparkSession, target_path: str, transfers: DataFrame
     return summary
 
 
+def reprice_enriched(spark: SparkSession, target_path: str, prices: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Value the stored rows anew after late quotes, and return the rows whose value changed.
+
+    Incremental runs never revisit stored rows, so quotes that arrive later reach them only
+    here.  Only the dates of changed rows are rewritten; a second run changes nothing.
+    """
+    finish_overwrite(spark, target_path, ENRICHED, "block_timestamp")
+    changes = changed_values(read_table_at(spark, target_path, ENRICHED), hourly_quotes(prices, metadata))
+    path = fresh_dir(spark, "repricing")
+    changes.write.parquet(path)  # kept as the report, since the table it was found in is rewritten
+    report = spark.read.schema(changes.schema).parquet(path)
+    if not report.isEmpty():
+        upsert_table(spark, target_path, report.select(*ENRICHED.fieldNames()), ENRICHED)
+    return report
+
+
 def catch_up_daily(spark: SparkSession, target_path: str, transfers: DataFrame, prices: DataFrame,
                    metadata: DataFrame, first_day: dt.date, last_day: dt.date,
                    progress_path: str | None = None) -> list[dict]:

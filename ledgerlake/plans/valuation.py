@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import enrich, incremental, quality
-from ledgerlake.plans.incremental import catch_up_daily, refresh_enriched, upsert_table
-from ledgerlake.schemas import ASSET_METADATA, ENRICHED, TRANSFER_VIEW_COLUMNS, TRANSFERS
+from ledgerlake.plans.incremental import catch_up_daily, refresh_enriched, reprice_enriched, upsert_table
+from ledgerlake.schemas import ASSET_METADATA, ENRICHED, TRANSFER_KEY, TRANSFER_VIEW_COLUMNS, TRANSFERS
 from ledgerlake.session import configure, fresh_dir
 from ledgerlake.sources.sinks import read_partitioned, read_table_at, write_full
 from ledgerlake.sources.tables import conform, read_table, read_tables
@@ -19,6 +19,8 @@ from ledgerlake.sources.tables import conform, read_table, read_tables
 # take their second batch from OVERLAP_START, so the two batches share a day.
 FIRST_RUN_END = dt.datetime(2024, 3, 16)
 OVERLAP_START = dt.datetime(2024, 3, 15)
+# Quotes inserted from here on arrive after the table was built.
+LATE_QUOTES_FROM = dt.datetime(2024, 3, 31)
 
 
 def _before(df: DataFrame, end: dt.datetime) -> DataFrame:
@@ -136,6 +138,21 @@ def run_daily_catch_up_refresh(spark: SparkSession, tables_dir: str,
     return read_table_at(spark, path, ENRICHED)
 
 
+def run_full_refresh_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys on which the daily refreshed table differs from a full rebuild."""
+    return quality.table_drift(run_daily_catch_up_refresh(spark, tables_dir), enriched_source(spark, tables_dir))
+
+
+def run_reprice_enriched(spark: SparkSession, tables_dir: str, late_from: dt.datetime = LATE_QUOTES_FROM) -> DataFrame:
+    """Build the table from the quotes known before ``late_from``, then value it with all; the changed rows."""
+    transfers, prices, metadata = read_tables(spark, tables_dir, "transfers", "prices", "asset_metadata")
+    path = fresh_dir(spark, "enriched_transfers")
+    early = prices.where(F.col("inserted_at") < F.lit(late_from).cast("timestamp_ntz"))
+    write_full(enrich.enrich_transfers(transfers, early, metadata), path)
+    return reprice_enriched(spark, path, prices, metadata).select(
+        *TRANSFER_KEY, "block_timestamp", "token_address", "old_amount", "old_amount_usd", "amount", "amount_usd")
+
+
 def run_upsert_transfers(spark: SparkSession, tables_dir: str, first_run_end: dt.datetime = FIRST_RUN_END,
                          overlap_start: dt.datetime = OVERLAP_START) -> DataFrame:
     """Upsert deduplicated later transfers into a keyed table of earlier ones."""
@@ -159,7 +176,6 @@ def run_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transfer keys held by two or more raw rows, with their row counts."""
-    from ledgerlake.schemas import TRANSFER_KEY
     return quality.duplicate_keys(read_table(spark, tables_dir, "transfers"), TRANSFER_KEY)
 
 
@@ -198,6 +214,16 @@ SELECT * FROM run1 r WHERE NOT EXISTS (SELECT 1 FROM run2 n WHERE n.blockchain =
 UNION ALL SELECT * FROM run2
 """
 
+_EARLY = enrich.ENRICHED_TRANSFERS_SQL.replace(
+    "FROM prices", "FROM (SELECT * FROM prices WHERE inserted_at < TIMESTAMP '2024-03-31 00:00:00')")
+
+REPRICE_ENRICHED_SQL = f"""
+SELECT blockchain, transaction_hash, event_index, o.block_timestamp, o.token_address,
+       o.amount AS old_amount, o.amount_usd AS old_amount_usd, n.amount, n.amount_usd
+FROM ({_EARLY}) o JOIN ({enrich.ENRICHED_TRANSFERS_SQL}) n USING (blockchain, transaction_hash, event_index)
+WHERE o.amount IS DISTINCT FROM n.amount OR o.amount_usd IS DISTINCT FROM n.amount_usd
+"""
+
 UPSERT_TRANSFERS_SQL = f"""
 WITH target AS ({enrich.DEDUPE_TRANSFERS_SQL.replace("FROM transfers", "FROM " + _FIRST_BUILD)}),
 source AS ({enrich.DEDUPE_TRANSFERS_SQL.replace(

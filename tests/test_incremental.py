@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.quality import SchemaChangeError, require_same_schema
+from ledgerlake.operators.quality import SchemaChangeError, require_same_schema, table_drift
 from ledgerlake.plans.incremental import catch_up_daily, refresh_enriched, upsert_table
 from ledgerlake.schemas import ENRICHED, TRANSFER_VIEW_COLUMNS, TRANSFERS
 from ledgerlake.session import fresh_dir
@@ -187,3 +187,14 @@ def test_a_stopped_overwrite_is_finished_by_the_next_run(spark, monkeypatch):
     upsert_table(spark, path, spark.createDataFrame([_row("d", 1, days[3])], VIEW), VIEW)
     assert sorted(r["transaction_hash"] for r in read_table_at(spark, path, VIEW).collect()) == ["a", "b", "c", "d"]
     assert not incremental.finish_overwrite(spark, path, VIEW, "block_timestamp")
+
+
+def test_drift_names_missing_extra_and_changed_keys(spark):
+    def table(*rows):
+        return spark.createDataFrame([(*_row(tx, 1, ts), 1.0, usd) for tx, ts, usd in rows], ENRICHED)
+
+    kept = table(("same", T0, None), ("gone", T0, 2.0), ("moved", T0, 3.0))
+    rebuilt = table(("same", T0, None), ("new", None, 4.0), ("moved", T0, None))
+    found = {r["transaction_hash"]: tuple(r)[3:] for r in table_drift(kept, rebuilt).collect()}
+    assert found == {"gone": ("extra", T0, None, 2.0, None), "new": ("missing", None, None, None, 4.0),
+                     "moved": ("changed", T0, T0, 3.0, None)}

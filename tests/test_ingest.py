@@ -12,8 +12,9 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlake.functions import TRANSFER_TOPIC
+from ledgerlake.functions import TRANSFER_TOPIC, is_json
 from ledgerlake.plans import ingestion
 
 from .conftest import same_rows, tables_dir
@@ -95,11 +96,13 @@ def py_quotes(folder, fallback_only=False):
             doc = json.loads(body)
         except ValueError:
             continue
-        if not isinstance(doc, dict) or not doc or not all(isinstance(v, dict) for v in doc.values()):
+        if not isinstance(doc, dict) or not doc:
             continue
         own = req in doc
         used = req if own else next(iter(doc))
         entry = doc[used]
+        if not isinstance(entry, dict):
+            continue
         if entry.get("usd") is None or entry.get("last_updated_at") is None:
             continue
         ts = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=entry["last_updated_at"])
@@ -125,6 +128,26 @@ def test_price_fallback_quotes(spark, folder):
     assert ok, detail
 
 
+def test_only_whole_json_texts_count(spark):
+    texts = {'{"a": 1}': True, ' [1, 2]\n': True, "null": True, '{"a": 1}{"b": 2}': False, '{"a": 1}}': False,
+             "{'a': 1}": False, '{"a": 1} rest': False, '{"a": ': False, "[1]]": False, "1, 2": False, " ": False,
+             "": False, None: False}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_json(F.col("t")).alias("valid"))
+    assert {r["t"]: r["valid"] for r in rows.collect()} == texts
+
+
+def test_odd_neighbours_do_not_spoil_a_quote(spark):
+    """Bodies made up for the test."""
+    good = '"0xa": {"usd": 2, "last_updated_at": 1710000000.0}'
+    bodies = ["{" + good + ', "0xb": "text", "0xc": true}', "{" + good + "} rest", '{"0xa": 3}', '{"0xb": null}', "[1]", "{}"]
+    at = dt.datetime(2024, 3, 9, 17)
+    responses = spark.createDataFrame([("ethereum", "0xA", b, at) for b in bodies],
+                                      "blockchain string, token_address string, body string, fetched_at timestamp_ntz")
+    watchlist = spark.createDataFrame([("ethereum", ["0xa"])], "blockchain string, tokens array<string>")
+    found = ingestion.ingest.decode_price_responses(responses, watchlist).collect()
+    assert [tuple(r) for r in found] == [("ethereum", "0xa", dt.datetime(2024, 3, 9, 16), 2.0, at)]
+
+
 def test_every_result_frame_is_decoded_or_rejected(spark):
     """Law: a frame with params.result is rejected or reaches the topic test."""
     from ledgerlake.operators.ingest import classify_frames

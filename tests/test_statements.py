@@ -30,6 +30,8 @@ CASES = {
     "duplicate_keys": (valuation.run_duplicate_keys, quality.DUPLICATE_KEYS_SQL),
     "constraint_violations": (valuation.run_constraint_violations, quality.CONSTRAINT_VIOLATIONS_SQL),
     "transfers_between": (analytics.run_transfers_between, metrics.TRANSFERS_BETWEEN_SQL),
+    "enriched_by_block_date": (analytics.run_enriched_by_block_date, metrics.TRANSFERS_BETWEEN_SQL),
+    "reprice_enriched": (valuation.run_reprice_enriched, valuation.REPRICE_ENRICHED_SQL),
     "hourly_metrics": (analytics.run_hourly_metrics, metrics.HOURLY_METRICS_SQL),
     "hourly_metrics_range": (analytics.run_hourly_metrics_range, metrics.HOURLY_METRICS_RANGE_SQL),
     "hourly_metrics_by_token": (analytics.run_hourly_metrics_by_token, metrics.HOURLY_METRICS_BY_TOKEN_SQL),
