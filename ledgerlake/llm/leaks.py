@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.wordhash import LOWER, find_words, hash_windows, hash_words, text_bytes
+from ledgerlake.llm.wordhash import LOWER, find_words, hash_windows, hash_words, in_slices, text_bytes
 
 SHINGLE = 5
 BLOCK_BYTES = 16 << 20
@@ -71,7 +71,7 @@ def _scan(rows: DataFrame, names: pa.Array, texts: pa.ChunkedArray, kind: str, c
     slots[(keys >> np.uint64(42)).astype(np.int64)] = True
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_slices(whole, "text")):
             own, starts = _shingles(batch.column("text"), shingle)
             at = np.flatnonzero(slots[(own >> np.uint64(42)).astype(np.int64)])
             low, high = np.searchsorted(keys, own[at]), np.searchsorted(keys, own[at], side="right")

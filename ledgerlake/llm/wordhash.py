@@ -6,6 +6,7 @@ Everything is computed on whole columns at once, without a Python object per wor
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+BLOCK = 1 << 20
 IN_WORD = np.ones(256, bool)
 IN_WORD[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = False
 LOWER = np.arange(256, dtype=np.uint8)
@@ -48,6 +50,14 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return offsets - offsets[0], data
 
 
+def in_slices(batch: pa.RecordBatch, text_col: str, size: int = 4 * BLOCK) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, in slices of about ``size`` bytes of text; a longer text has one of its own."""
+    offsets, _ = text_bytes(batch.column(text_col))
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // size, prepend=-1)).tolist()
+    for a, b in zip(cuts, [*cuts[1:], batch.num_rows]):
+        yield batch.slice(a, b - a)
+
+
 def text_column(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
     """The inverse of ``text_bytes``."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
@@ -69,15 +79,23 @@ def find_words(offsets: np.ndarray, data: np.ndarray) -> Words:
 
 
 def hash_words(data: np.ndarray, words: Words) -> np.ndarray:
-    """One unsigned 64-bit hash for each word: a keyed sum over its bytes and their places."""
+    """One unsigned 64-bit hash for each word: a keyed sum over its bytes and their places.
+
+    Words are hashed in blocks of about ``BLOCK`` bytes, as each byte takes thirty on the way.
+    """
     if not len(words.starts):
         return np.zeros(0, np.uint64)
-    body = data[IN_WORD[data]]
     lengths = words.ends - words.starts
-    begins = np.cumsum(lengths) - lengths
-    place = np.arange(len(body), dtype=np.int32) - np.repeat(begins.astype(np.int32), lengths)
     place_keys = mix(np.arange(int(lengths.max()), dtype=np.uint64) + GOLDEN) | np.uint64(1)
-    return mix(np.add.reduceat(BYTE_KEYS[body] * place_keys[place], begins))
+    hashes = np.empty(len(lengths), np.uint64)
+    cuts = np.flatnonzero(np.diff(words.starts // BLOCK, prepend=-1)).tolist()
+    for a, b in zip(cuts, [*cuts[1:], len(lengths)]):
+        body = data[words.starts[a]:words.ends[b - 1]]
+        body = body[IN_WORD[body]]
+        begins = np.cumsum(lengths[a:b]) - lengths[a:b]
+        place = np.arange(len(body), dtype=np.int32) - np.repeat(begins.astype(np.int32), lengths[a:b])
+        hashes[a:b] = np.add.reduceat(BYTE_KEYS[body] * place_keys[place], begins)
+    return mix(hashes)
 
 
 def hash_windows(hashes: np.ndarray, words: Words, size: int, key: int = 1) -> tuple[np.ndarray, np.ndarray]:
