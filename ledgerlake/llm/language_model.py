@@ -8,18 +8,19 @@ Texts are read as their lower-case words, joined by single spaces, and an end ma
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.chunks import in_chunks
-from ledgerlake.llm.wordhash import LOWER, find_words, hash_words, pack, text_bytes, unpack
+from ledgerlake.llm.wordhash import LOWER, find_words, hash_words, mix, pack, text_bytes, unpack
 from ledgerlake.session import fresh_dir
 
-LONG, SHORT = 5, 2             # context bytes of the two tables that are counted; the others follow from them
-MODEL_GRAMS = 1_000_000        # most entries of the long table that the model keeps
-HALF = 0.5                     # each byte after a context gives half a count to the escape
+LONG, SHORT = 5, 2  # context bytes of the two tables that are counted; the others follow from them
+HALF = 0.5          # each byte after a context gives half a count to the escape
 WORDS, GRAMS = 0, 1
 END = b"\n" * LONG
 
@@ -93,18 +94,44 @@ class ByteTrie:
         return found
 
 
+def _table(rows: list[tuple], **columns: pa.DataType) -> pa.Table:
+    return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(columns.items())})
+
+
+def _dealt(bits: np.ndarray, shards: int) -> list[tuple[int, np.ndarray]]:
+    """Places of the entries that each shard gets, in order, by 32-bit hashes; shards without any are left out."""
+    owner = ((bits * np.uint64(shards)) >> np.uint64(32)).astype(np.min_scalar_type(shards))
+    order = np.argsort(owner, kind="stable")
+    ends = np.searchsorted(owner[order], np.arange(shards + 1))
+    return [(s, order[ends[s]:ends[s + 1]]) for s in np.flatnonzero(ends[1:] > ends[:-1]).tolist()]
+
+
+def _joined(blobs: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(unpack(x.as_py(), kind) for x in blobs)])
+
+
 def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with its score, the log10 probability of its whole text.
 
     ``learns`` is an expression over the rows: the texts it holds for train the model. Beside
     the score stand those of a plain word model for comparison (``base_score``: counts of
     lower-case words, 0.1 added to each), n_tokens (words and one end mark), n_known (those that
-    occur in training) and train_tokens. Null texts are empty. Byte contexts are counted over
-    all training texts; the trie keeps the ``MODEL_GRAMS`` most frequent long ones, all at or
-    above one count, which bounds what is sent to the workers.
+    occur in training) and train_tokens. Null texts are empty; rows that share an id each keep
+    their own row.
+
+    The trie holds every context of the training texts and so grows with them. It is never in
+    one place: chunks send their distinct grams to shards, which add up the counts; branches
+    of the trie that share three context bytes are priced together, and every chunk gets the
+    prices of its own grams. Only the counts of three-byte grams, 2 ** 24 at most, are broadcast.
     """
+    spark = docs.sparkSession
     parts, shards, _ = in_chunks(docs, id_col, text_col, F.coalesce(learns, F.lit(False)).alias("learns"))
-    block = "shard int, kind int, chunk int, keys binary, counts binary"
+    branches = 2 * math.isqrt(shards) + 1
+
+    def stored(rows: DataFrame, label: str, *by: str) -> DataFrame:
+        path = fresh_dir(spark, label)
+        rows.write.partitionBy(*by).parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
 
     def words_of(table: pa.Table) -> tuple:
         offsets, data = text_bytes(table["text"])
@@ -112,98 +139,95 @@ def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", tex
         words = find_words(offsets, data)
         return words, np.unique(hash_words(data, words), return_inverse=True)
 
+    def grams_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return text_grams([t.encode() for t in table["text"].to_pylist()])
+
     def gather(key: tuple, table: pa.Table) -> pa.Table:
+        """The distinct words and grams of a chunk, with their counts in training texts."""
         learn = table["learns"].to_numpy()
         words, (known, which) = words_of(table)
-        rows = []
-
-        def deal(kind: int, keys: np.ndarray, counts: np.ndarray, spread: np.ndarray) -> None:
-            order = np.argsort(spread, kind="stable")
-            ends = np.searchsorted(spread[order], np.arange(shards + 1))
-            for shard in np.flatnonzero(ends[1:] > ends[:-1]).tolist():
-                at = order[ends[shard]:ends[shard + 1]]
-                rows.append((shard, kind, key[0].as_py(), pack(keys[at]), pack(counts[at])))
-
-        used = np.bincount(which[learn[words.row]], minlength=len(known))
-        deal(WORDS, known, used.astype(np.int64), ((known >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64))
-        grams, _ = text_grams([t.encode() for t in table.filter(table["learns"])["text"].to_pylist()])
-        long, counts = np.unique(grams, return_counts=True)
-        deal(GRAMS, long, counts, (long % np.uint64(shards)).astype(np.int64))
-        kinds = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
-        return pa.table([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=["shard", "kind", "chunk", "keys", "counts"])
-
-    def add(key: tuple, table: pa.Table) -> pa.Table:
-        """Words: the corpus-wide counts, back to each chunk, and the shard's sums. Grams: their counts, most frequent first."""
+        used = np.bincount(which[learn[words.row]], minlength=len(known)).astype(np.int64)
+        grams, begins = grams_of(table)
+        learned = np.repeat(learn, np.diff(np.append(begins, len(grams))))
+        marked, counts = np.unique(grams << np.uint64(1) | learned, return_counts=True)
+        found, counts = _summed(marked >> np.uint64(1), np.where(marked & np.uint64(1), counts, 0))
+        rows = [(shard, kind, key[0].as_py(), pack(keys[at]), pack(n[at]))
+                for kind, keys, n, bits in ((WORDS, known, used, known), (GRAMS, found, counts, mix(found)))
+                for shard, at in _dealt(bits >> np.uint64(32), shards)]
+        return _table(rows, shard=pa.int32(), kind=pa.int32(), chunk=pa.int32(), keys=pa.binary(), counts=pa.binary())
+
+    def add_words(table: pa.Table) -> pa.Table:
+        """The corpus-wide counts of each chunk's words, and the sums of the shard as chunk -1."""
         keys = [unpack(x.as_py(), np.uint64) for x in table["keys"]]
-        every, total = _summed(np.concatenate(keys), np.concatenate([unpack(x.as_py(), np.int64) for x in table["counts"]]))
-        if key[1].as_py() == GRAMS:
-            order = np.argsort(-total, kind="stable")
-            short = _summed(every & _mask(SHORT + 1), total)
-            levels = np.bincount(np.log2(total).astype(np.int64), minlength=64)
-            rows = [(GRAMS, -1, pack(every[order]), pack(total[order])), (GRAMS, -2, *map(pack, short)), (GRAMS, -3, b"", pack(levels))]
-        else:
-            rows = [(WORDS, -1, b"", pack(np.array([total.sum(), (total > 0).sum()])))]
-            rows += [(WORDS, chunk, pack(own), pack(total[np.searchsorted(every, own)])) for chunk, own in zip(table["chunk"].to_pylist(), keys)]
-        kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
-        return pa.table([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=["kind", "chunk", "keys", "counts"])
-
-    spark, path = docs.sparkSession, fresh_dir(docs.sparkSession, "corpus-counts")
-    parts.groupBy("chunk").applyInArrow(gather, block).groupBy("shard", "kind").applyInArrow(
-        add, "kind int, chunk int, keys binary, counts binary").write.partitionBy("kind").parquet(path)
-    counted = spark.read.schema("kind int, chunk int, keys binary, counts binary").parquet(path)
-
-    sums = np.zeros(2, np.int64)
-    for row in counted.filter((F.col("kind") == WORDS) & (F.col("chunk") == -1)).select("counts").toLocalIterator():
-        sums += unpack(bytes(row[0]), np.int64)
+        every, total = _summed(np.concatenate(keys), _joined(table["counts"], np.int64))
+        rows = [(chunk, pack(own), pack(total[np.searchsorted(every, own)]), 0, 0) for chunk, own in zip(table["chunk"].to_pylist(), keys)]
+        rows.append((-1, b"", b"", int(total.sum()), int((total > 0).sum())))
+        return _table(rows, chunk=pa.int32(), keys=pa.binary(), counts=pa.binary(), tokens=pa.int64(), kinds=pa.int64())
+
+    def add_grams(key: tuple, table: pa.Table) -> pa.Table:
+        """The counts of a shard's grams, dealt to branches; as branch -1 those of their last three bytes."""
+        every, total = _summed(_joined(table["keys"], np.uint64), _joined(table["counts"], np.int64))
+        context = mix(every >> np.uint64(8) & _mask(SHORT + 1)) >> np.uint64(32)
+        rows = [(branch, key[0].as_py(), pack(every[at]), pack(total[at])) for branch, at in _dealt(context, branches)]
+        rows.append((-1, key[0].as_py(), *map(pack, _summed(every[total > 0] & _mask(SHORT + 1), total[total > 0]))))
+        return _table(rows, branch=pa.int32(), shard=pa.int32(), keys=pa.binary(), counts=pa.binary())
+
+    def add_short(table: pa.Table) -> pa.Table:
+        short = _summed(_joined(table["keys"], np.uint64), _joined(table["counts"], np.int64))
+        return _table([tuple(map(pack, short))], keys=pa.binary(), counts=pa.binary())
+
+    asked = stored(parts.groupBy("chunk").applyInArrow(gather, "shard int, kind int, chunk int, keys binary, counts binary"), "text-counts", "kind")
+    counted = stored(asked.filter(F.col("kind") == WORDS).groupBy("shard").applyInArrow(
+        add_words, "chunk int, keys binary, counts binary, tokens long, kinds long"), "word-counts")
+    trie = stored(asked.filter(F.col("kind") == GRAMS).groupBy("shard").applyInArrow(
+        add_grams, "branch int, shard int, keys binary, counts binary"), "byte-contexts")
+
+    sums = counted.agg(F.sum("tokens"), F.sum("kinds")).first()
     ends = docs.filter(learns).count()
-    all_tokens, distinct = int(sums[0]) + ends, int(sums[1]) + (ends > 0)
-    trie = _build_trie(counted.filter(F.col("kind") == GRAMS))
-    sent = spark.sparkContext.broadcast(trie)
-
-    def score(table: pa.Table, totals: pa.Table) -> pa.Table:
+    all_tokens, distinct = (sums[0] or 0) + ends, (sums[1] or 0) + (ends > 0)
+    short = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    merged = trie.filter("branch = -1").groupBy(F.col("shard") % branches).applyInArrow(add_short, "keys binary, counts binary")
+    for row in merged.toLocalIterator():
+        short = _summed(*(np.concatenate([old, unpack(bytes(new), old.dtype)]) for old, new in zip(short, row)))
+    sent = spark.sparkContext.broadcast(short)
+
+    def price(table: pa.Table) -> pa.Table:
+        """The log10 probabilities of a branch's grams, back to the shards that asked."""
+        keys, counts = _summed(_joined(table["keys"], np.uint64), _joined(table["counts"], np.int64))
+        prices = ByteTrie((keys[counts > 0], counts[counts > 0]), sent.value).log_probabilities(keys).astype(np.float32)
+        found = [pack(prices[np.searchsorted(keys, unpack(x.as_py(), np.uint64))]) for x in table["keys"]]
+        return table.select(["shard", "keys"]).append_column("prices", pa.array(found, pa.binary()))
+
+    def answer(table: pa.Table, priced: pa.Table) -> pa.Table:
+        keys, prices = _joined(priced["keys"], np.uint64), _joined(priced["prices"], np.float32)
+        order = np.argsort(keys)
+        keys, prices = keys[order], prices[order]
+        found = [pack(prices[np.searchsorted(keys, unpack(x.as_py(), np.uint64))]) for x in table["keys"]]
+        return table.select(["chunk", "shard"]).append_column("prices", pa.array(found, pa.binary()))
+
+    def score(table: pa.Table, facts: pa.Table) -> pa.Table:
         words, (known, which) = words_of(table)
-        counts = np.zeros(len(known), np.int64)
-        for keys, found in zip(totals["keys"], totals["counts"]):
-            counts[np.searchsorted(known, unpack(keys.as_py(), np.uint64))] = unpack(found.as_py(), np.int64)
+        grams, begins = grams_of(table)
+        found, place = np.unique(grams, return_inverse=True)
+        dealt = dict(_dealt(mix(found) >> np.uint64(32), shards))
+        counts, prices = np.zeros(len(known), np.int64), np.zeros(len(found))
+        for fact in facts.to_pylist():
+            if fact["prices"] is None:
+                counts[np.searchsorted(known, unpack(fact["keys"], np.uint64))] = unpack(fact["counts"], np.int64)
+            else:
+                prices[dealt[fact["shard"]]] = unpack(fact["prices"], np.float32)
         rows = table.num_rows
         n_known = np.bincount(words.row, weights=(counts > 0)[which], minlength=rows) + (ends > 0)
         base = np.bincount(words.row, weights=np.log10(counts + 0.1)[which], minlength=rows) + np.log10(ends + 0.1)
         n_tokens = words.counts + 1
-        grams, begins = text_grams([t.encode() for t in table["text"].to_pylist()])
-        distinct_grams, place = np.unique(grams, return_inverse=True)
-        scores = np.add.reduceat(sent.value.log_probabilities(distinct_grams)[place], begins)
         return pa.table({"id": table["id"], "n_tokens": pa.array(n_tokens.astype(np.int64)), "n_known": pa.array(n_known.astype(np.int64)),
                          "train_tokens": pa.array(np.full(rows, all_tokens)),
-                         "base_score": base - n_tokens * np.log10(all_tokens + 0.1 * (distinct + 1)), "score": scores})
-
-    totals = counted.filter((F.col("kind") == WORDS) & (F.col("chunk") >= 0)).select("chunk", "keys", "counts")
-    return parts.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(
+                         "base_score": base - n_tokens * np.log10(all_tokens + 0.1 * (distinct + 1)),
+                         "score": np.add.reduceat(prices[place], begins)})
+
+    priced = trie.filter("branch >= 0").groupBy("branch").applyInArrow(price, "shard int, keys binary, prices binary")
+    prices = asked.filter(F.col("kind") == GRAMS).select("shard", "chunk", "keys").groupBy("shard").cogroup(
+        priced.groupBy("shard")).applyInArrow(answer, "chunk int, shard int, prices binary")
+    facts = prices.unionByName(counted.filter("chunk >= 0").select("chunk", "keys", "counts"), allowMissingColumns=True)
+    return parts.groupBy("chunk").cogroup(facts.groupBy("chunk")).applyInArrow(
         score, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumnRenamed("id", id_col)
-
-
-def _build_trie(counted: DataFrame) -> ByteTrie:
-    levels = np.zeros(64, np.int64)
-    for row in counted.filter("chunk = -3").select("counts").toLocalIterator():
-        levels += unpack(bytes(row[0]), np.int64)
-    fits = np.flatnonzero(np.cumsum(levels[::-1])[::-1] <= MODEL_GRAMS)
-    least = 1 << int(fits[0]) if len(fits) else 1 << 62
-
-    def frequent(batches):
-        for batch in batches:
-            keys, counts = [], []
-            for a, b in zip(batch.column("keys"), batch.column("counts")):
-                key, count = unpack(a.as_py(), np.uint64), unpack(b.as_py(), np.int64)
-                keys.append(pack(key[count >= least]))
-                counts.append(pack(count[count >= least]))
-            yield pa.record_batch({"keys": pa.array(keys, pa.binary()), "counts": pa.array(counts, pa.binary())})
-
-    def merged(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for row in rows.toLocalIterator():
-            keys, counts = (np.concatenate([old, unpack(bytes(new), old.dtype)]) for old, new in zip((keys, counts), row))
-            if len(keys) > 4 * MODEL_GRAMS:
-                keys, counts = _summed(keys, counts)
-        return _summed(keys, counts)
-
-    long = counted.filter("chunk = -1").select("keys", "counts").mapInArrow(frequent, "keys binary, counts binary")
-    return ByteTrie(merged(long), merged(counted.filter("chunk = -2").select("keys", "counts")))

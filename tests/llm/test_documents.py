@@ -7,8 +7,10 @@ from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerlake.llm.language_model import score_documents
 from ledgerlake.llm.leaks import find_leaks
 from ledgerlake.llm.licenses import find_licenses
 from ledgerlake.llm.packing import fill_window, pack_pieces, token_pieces
@@ -138,6 +140,6 @@ def test_a_window_is_filled_as_well_as_can_be(seed):
 
 def test_empty_tables_give_empty_results(spark, corpus):
     none, path = corpus([]), tokenizer("byte_bpe_50k.json")[0]
-    for found in (cut_repeats(none), near_duplicates(none), count_tokens(none, path), find_licenses(none),
+    for found in (score_documents(none, F.lit(True)), cut_repeats(none), near_duplicates(none), count_tokens(none, path), find_licenses(none),
                   find_leaks(none, spark.createDataFrame([], "item_id long, text string"))):
         assert found.collect() == []

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from ledgerlake.llm import chunks
 from ledgerlake.llm.language_model import HALF, ByteTrie, score_documents, text_grams
 from ledgerlake.llm.sharding import place_in_shards, rendezvous_shard
 from ledgerlake.llm.toxicity import score_toxicity, train, train_on
@@ -65,6 +66,20 @@ def test_word_counts_match_and_the_model_beats_byte_frequencies(corpus):
     assert sum(r["score"] for r in held_out) > 0.75 * plain
 
 
+def test_distributed_scores_equal_those_of_one_trie(corpus, monkeypatch):
+    monkeypatch.setattr(chunks, "LEAST_CHUNK", 4000)  # several chunks, shards and branches
+    rows = [(i, t) for i, (t, _) in enumerate(labelled(60))] + [(900, None), (901, "Never SEEN \u00e9"), (7, "same id"), (None, "no id")]
+    texts = [(t or "").encode() for _, t in rows]
+    grams, _ = text_grams([t for (i, _), t in zip(rows, texts) if i is not None and i % 3])
+    keys, counts = np.unique(grams, return_counts=True)
+    short, which = np.unique(keys & np.uint64(0xFFFFFF), return_inverse=True)
+    trie = ByteTrie((keys, counts), (short, np.bincount(which, weights=counts).astype(np.int64)))
+    expected = sorted((i or -1, float(trie.log_probabilities(text_grams([t])[0]).sum())) for (i, _), t in zip(rows, texts))
+    found = sorted((r["doc_id"] or -1, r["score"]) for r in score_documents(corpus(rows), F.col("doc_id") % 3 != 0).collect())
+    assert [i for i, _ in found] == [i for i, _ in expected]
+    assert np.allclose([s for _, s in found], [s for _, s in expected], rtol=1e-5)
+
+
 def test_search_matches_brute_force_with_ties_and_odd_vectors(spark, corpus):
     rng = random.Random(5)
     rows = [(i, [rng.uniform(-1, 1) for _ in range(6)]) for i in range(60)] + [(i, [0.5] * 6) for i in range(60, 100)]
