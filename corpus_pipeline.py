@@ -20,6 +20,18 @@ from ledgerlake.llm.workers import ship_library
 from ledgerlake.session import configure, fresh_dir
 
 
+def without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Documents whose id is not among those found.
+
+    The ids are stored first: Spark then knows their size, and shuffles texts only if they are many.
+    """
+    spark = docs.sparkSession
+    path = fresh_dir(spark, "left-out")
+    ids = found.select("doc_id").distinct()
+    ids.write.parquet(path)
+    return docs.join(spark.read.schema(ids.schema).parquet(path), "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on all labels, does not reject."""
     return without_toxic(docs, train_on(docs, read_table(spark, sf_dir, "labels"), F.lit(True)), TOXIC_FROM)
@@ -27,8 +39,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group; documents without an id stay."""
-    copies = near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, near_duplicates(docs).filter("doc_id != component_id"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +51,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
