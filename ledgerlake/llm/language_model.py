@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.chunks import in_chunks
-from ledgerlake.llm.wordhash import LOWER, find_words, hash_words, mix, pack, text_bytes, unpack
+from ledgerlake.llm.wordhash import LOWER, find_words, hash_words, in_slices, mix, pack, text_bytes, unpack
 from ledgerlake.session import fresh_dir
 
 LONG, SHORT = 5, 2  # context bytes of the two tables that are counted; the others follow from them
 HALF = 0.5          # each byte after a context gives half a count to the escape
 WORDS, GRAMS = 0, 1
+SLICE = 2 << 20     # text bytes whose grams are held at once; each takes sixty on the way
 END = b"\n" * LONG
 
 
@@ -147,10 +148,13 @@ def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", tex
         learn = table["learns"].to_numpy()
         words, (known, which) = words_of(table)
         used = np.bincount(which[learn[words.row]], minlength=len(known)).astype(np.int64)
-        grams, begins = grams_of(table)
-        learned = np.repeat(learn, np.diff(np.append(begins, len(grams))))
-        marked, counts = np.unique(grams << np.uint64(1) | learned, return_counts=True)
-        found, counts = _summed(marked >> np.uint64(1), np.where(marked & np.uint64(1), counts, 0))
+        tables = []
+        for part in in_slices(table, "text", SLICE):
+            grams, begins = grams_of(part)
+            learned = np.repeat(part["learns"].to_numpy(), np.diff(np.append(begins, len(grams))))
+            marked, counts = np.unique(grams << np.uint64(1) | learned, return_counts=True)
+            tables.append(_summed(marked >> np.uint64(1), np.where(marked & np.uint64(1), counts, 0)))
+        found, counts = _summed(*map(np.concatenate, zip(*tables)))
         rows = [(shard, kind, key[0].as_py(), pack(keys[at]), pack(n[at]))
                 for kind, keys, n, bits in ((WORDS, known, used, known), (GRAMS, found, counts, mix(found)))
                 for shard, at in _dealt(bits >> np.uint64(32), shards)]
@@ -207,8 +211,12 @@ def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", tex
 
     def score(table: pa.Table, facts: pa.Table) -> pa.Table:
         words, (known, which) = words_of(table)
-        grams, begins = grams_of(table)
-        found, place = np.unique(grams, return_inverse=True)
+        slices = []
+        for part in in_slices(table, "text", SLICE):
+            grams, begins = grams_of(part)
+            own, place = np.unique(grams, return_inverse=True)
+            slices.append((own, place.astype(np.int32), begins))
+        found = np.unique(np.concatenate([own for own, _, _ in slices]))
         dealt = dict(_dealt(mix(found) >> np.uint64(32), shards))
         counts, prices = np.zeros(len(known), np.int64), np.zeros(len(found))
         for fact in facts.to_pylist():
@@ -223,7 +231,7 @@ def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", tex
         return pa.table({"id": table["id"], "n_tokens": pa.array(n_tokens.astype(np.int64)), "n_known": pa.array(n_known.astype(np.int64)),
                          "train_tokens": pa.array(np.full(rows, all_tokens)),
                          "base_score": base - n_tokens * np.log10(all_tokens + 0.1 * (distinct + 1)),
-                         "score": np.add.reduceat(prices[place], begins)})
+                         "score": np.concatenate([np.add.reduceat(prices[np.searchsorted(found, own)][place], begins) for own, place, begins in slices])})
 
     priced = trie.filter("branch >= 0").groupBy("branch").applyInArrow(price, "shard int, keys binary, prices binary")
     prices = asked.filter(F.col("kind") == GRAMS).select("shard", "chunk", "keys").groupBy("shard").cogroup(

@@ -50,7 +50,7 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return offsets - offsets[0], data
 
 
-def in_slices(batch: pa.RecordBatch, text_col: str, size: int = 4 * BLOCK) -> Iterator[pa.RecordBatch]:
+def in_slices(batch: pa.RecordBatch | pa.Table, text_col: str, size: int = 4 * BLOCK) -> Iterator[pa.RecordBatch | pa.Table]:
     """The rows of a batch, in slices of about ``size`` bytes of text; a longer text has one of its own."""
     offsets, _ = text_bytes(batch.column(text_col))
     cuts = np.flatnonzero(np.diff(offsets[:-1] // size, prepend=-1)).tolist()
