@@ -66,7 +66,7 @@ def shared_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.conf.get("spark.master", "")
-    if master.startswith("local"):
+    if master == "local" or master.startswith("local["):
         local = tempfile.mkdtemp(prefix="ledgerlake-")
         spark.conf.set("spark.checkpoint.dir", local)
         spark.sparkContext.setCheckpointDir(local)
