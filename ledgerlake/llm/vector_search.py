@@ -78,14 +78,15 @@ def _top_of_block(vectors: DataFrame, block: list, k: int, largest: int) -> Data
         at = np.array([i for i, r in enumerate(block) if len(r["v"]) == length])
         queries[length] = at, np.array([block[i]["v"] for i in at], np.int64).reshape(len(at), length)
     width = max(1, -(-(2 * largest + 1) // BINS))
-    low = np.full(len(ids), -largest, np.int64)   # the bin that holds the k-th score starts here
-    above = np.zeros(len(ids), np.int64)          # scores known to lie above it
+    low = np.full(len(ids), -largest, np.int64)      # the bin that holds the k-th score starts here
+    high = np.full(len(ids), largest + 1, np.int64)  # and ends before this score
+    above = np.zeros(len(ids), np.int64)             # scores known to lie above it
     while len(ids):
-        def histogram(batches: Iterator[pa.RecordBatch], low: np.ndarray = low, width: int = width) -> Iterator[pa.RecordBatch]:
+        def histogram(batches: Iterator[pa.RecordBatch], low: np.ndarray = low, high: np.ndarray = high, width: int = width) -> Iterator[pa.RecordBatch]:
             counts = np.zeros((len(ids), BINS), np.int64)
             for at, _, scores, others in _scores(batches, ids, queries):
                 bins = (scores - low[at][:, None]) // width
-                hit = others & (bins >= 0) & (bins < BINS)
+                hit = others & (bins >= 0) & (scores < high[at][:, None])  # the last bins may reach past the end
                 counts += np.bincount((at[:, None] * BINS + bins)[hit], minlength=counts.size).reshape(counts.shape)
             query, bin_ = np.nonzero(counts)
             yield pa.record_batch({"query": query, "bin": bin_, "n": counts[query, bin_]})
@@ -97,6 +98,7 @@ def _top_of_block(vectors: DataFrame, block: list, k: int, largest: int) -> Data
         place = np.where(from_top[:, -1] >= k, np.argmax(from_top >= k, axis=1), BINS - 1)
         inside = from_top[np.arange(len(ids)), place]
         low = low + (BINS - 1 - place) * width
+        high = np.minimum(high, low + width)
         above = inside - total[np.arange(len(ids)), BINS - 1 - place]
         if width == 1 or inside.max() <= 4 * k:
             break

@@ -93,6 +93,13 @@ def test_search_matches_brute_force_with_ties_and_odd_vectors(spark, corpus):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_search_counts_scores_just_above_a_refined_bin_once(spark):
+    scores = [617] * 9 + [420] + [412] * 35  # the first bins are 157 wide; one of them is 410 to 566
+    rows = [(0, [100.0, 1.0])] + [(i, [float(s // 100), float(s % 100)]) for i, s in enumerate(scores, 1)]
+    found = top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=10, scale=1.0).collect()
+    assert sorted((r["rank"], r["vec_id"], r["score"]) for r in found) == [(i, i, s) for i, s in enumerate(scores[:10], 1)]
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     rows = spark.range(5000).select("id", rendezvous_shard(F.col("id"), [1, 2, 0, 1]).alias("shard"), rendezvous_shard(F.col("id"), [1, 2, 0, 1, 1]).alias("grown"))
     placed = place_in_shards(rows.unionAll(rows.limit(50))).collect()
