@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.divergence import source_divergence
 from ledgerlake.llm.language_model import score_documents
 from ledgerlake.llm.leaks import find_leaks
+from ledgerlake.llm.lexical_search import rank_documents
 from ledgerlake.llm.licenses import find_licenses
 from ledgerlake.llm.packing import pack_pieces, token_pieces
 from ledgerlake.llm.repeats import cut_repeats
+from ledgerlake.llm.sequence_filling import fill_sequences, whole_pieces
 from ledgerlake.llm.sharding import place_in_shards, rendezvous_shard
 from ledgerlake.llm.simhash import near_duplicates
 from ledgerlake.llm.token_counts import count_tokens
@@ -112,3 +115,20 @@ def run_score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     found = score_documents(read_table(spark, tables_dir, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def run_source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and the terms each uses most beyond its language."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def run_rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def run_fill_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, cut only where they must be, in as few sequences of 1024 tokens as possible."""
+    pieces = whole_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return fill_sequences(digests)

@@ -6,6 +6,7 @@ so each distinct word is tokenized once and looked up afterwards.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterable
 from functools import lru_cache
@@ -32,6 +33,36 @@ def load_tokenizer(source: str):
     return tokenizer
 
 
+#: The split pattern of byte-level tokenizers that are configured with ``use_regex``.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+@lru_cache(maxsize=1)
+def byte_level_encoder(source: str) -> Callable:
+    """A function from a text to the ids of its tokens (a NumPy array), for a byte-level BPE tokenizer's file.
+
+    It gives the ids that the file's own library gives, some five times faster. Special strings
+    inside texts count as the one token they stand for.
+    """
+    import tiktoken
+
+    file = json.loads(source)
+    split = file.get("pre_tokenizer") or {}
+    model = file["model"]
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if (split.get("type") != "ByteLevel" or not split.get("use_regex") or split.get("add_prefix_space") or file.get("normalizer")
+            or merged != sorted(merged)):
+        raise ValueError("the tokenizer must be a plain byte-level BPE with ids in the order of its merges")
+    # Vocabulary files write each byte as a printable character: itself, or one from 256 up.
+    plain = {b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173}
+    others = iter(range(256, 512))
+    byte_of = {chr(b if b in plain else next(others)): b for b in range(256)}
+    special = {token["content"]: token["id"] for token in file.get("added_tokens", [])}
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in model["vocab"].items() if token not in special}
+    encoding = tiktoken.Encoding("from-file", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+
+
 def remembered(source: str, of: Callable) -> tuple[dict, Callable[[Iterable[bytes]], None]]:
     """The worker's dictionary from words to ``of(encoding)``, and a function that adds missing words.
 
