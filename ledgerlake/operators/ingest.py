@@ -227,6 +227,22 @@ def decode_raw_logs(logs: DataFrame, contracts: DataFrame) -> DataFrame:
             .select(*STAGED_TRANSFERS.fieldNames()))
 
 
+def staged_as_transfers(logs: DataFrame, contracts: DataFrame, chain: str = "ethereum") -> DataFrame:
+    """The staged logs that ``decode_raw_logs`` keeps, as rows of the transfers table.
+
+    Addresses and amounts are read as from frames; logs with fewer than three topics name no
+    receiver and are left out.  Staged logs carry no block hash.
+    """
+    data, topics = F.col("data"), F.col("topics")
+    kept = (drop_zero_payloads(filter_logs(logs, contracts))
+            .where(hex_to_decimal(strip_hex(data)).isNotNull() & (F.size(topics) >= 3)))
+    return with_chain(kept, chain).select(
+        "blockchain", topic_to_address(topic(topics, 1)).alias("from_address"), topic_to_address(topic(topics, 2)).alias("to_address"),
+        normalize_address(F.col("address")).alias("token_address"), hex_to_double(data).alias("raw_amount"),
+        F.lower("transaction_hash").alias("transaction_hash"), F.col("log_index").alias("event_index"), "block_timestamp",
+        "block_number", F.lit(None).cast("string").alias("block_hash"))
+
+
 PRICE_WATCHLIST_SQL = """
 SELECT DISTINCT blockchain, lower(t) AS token_address
 FROM (SELECT blockchain, unnest(tokens) AS t FROM watchlist) WHERE t IS NOT NULL

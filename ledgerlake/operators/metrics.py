@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import day_of, epoch_hours, hour_bucket
 from ledgerlake.operators.enrich import ENRICHED_TRANSFERS_SQL
-
-ZERO_ADDRESS = "0x" + "0" * 40
+from ledgerlake.schemas import ZERO_ADDRESS
 
 
 def one_hour():

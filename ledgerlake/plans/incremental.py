@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,8 +39,11 @@ from ledgerlake.sources.sinks import (
 
 
 def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    """Data columns of a stored partitioned table (without the date), or None if absent."""
-    if not table_exists(spark, path):
+    """Data columns of a stored partitioned table (without the date), or None if absent.
+
+    A table whose first build stopped part-way counts as absent, so the next run builds it whole.
+    """
+    if not table_exists(spark, path) or _unfinished(spark, path, first_builds=True):
         return None
     schema = spark.read.parquet(path).schema
     return T.StructType([f for f in schema.fields if f.name != DATE_COLUMN])
@@ -53,13 +57,8 @@ def _date_filter(dates: Sequence[dt.date | None]):
     return cond
 
 
-def _write_full_measured(df: DataFrame, path: str, ts_col: str) -> dict:
-    write_full(df, path, ts_col)
-    written = read_partitioned(df.sparkSession, path, df.schema)
-    return {"mode": "full", "rows": None, "mark_after": written.agg(F.max(ts_col)).first()[0]}
-
-
 OVERWRITES = "staging string, emptied array<date>, finished boolean"
+FIRST_BUILD = "first-build-"
 
 
 def _record(spark: SparkSession, target_path: str, staging: str, emptied: list, finished: bool) -> None:
@@ -67,17 +66,35 @@ def _record(spark: SparkSession, target_path: str, staging: str, emptied: list,
         f"{target_path.rstrip('/')}_overwrites")
 
 
+def _unfinished(spark: SparkSession, target_path: str, first_builds: bool) -> list[Row]:
+    """Recorded writes that began but did not end: first builds, or overwrites from a staged copy."""
+    path = f"{target_path.rstrip('/')}_overwrites"
+    if not table_exists(spark, path):
+        return []
+    runs = spark.read.schema(OVERWRITES).parquet(path)
+    kind = F.col("staging").startswith(FIRST_BUILD)
+    return (runs.join(runs.where("finished").select("staging"), "staging", "left_anti")
+            .where(kind if first_builds else ~kind).collect())
+
+
+def build_first(df: DataFrame, target_path: str, ts_col: str) -> dict:
+    """Write a table for the first time, recorded so that a build stopped part-way is made again."""
+    spark = df.sparkSession
+    _record(spark, target_path, f"{FIRST_BUILD}{uuid.uuid4().hex}", [], finished=False)
+    write_full(df, target_path, ts_col)
+    for run in _unfinished(spark, target_path, first_builds=True):
+        _record(spark, target_path, run["staging"], [], finished=True)
+    written = read_partitioned(spark, target_path, df.schema)
+    return {"mode": "full", "rows": None, "mark_after": written.agg(F.max(ts_col)).first()[0]}
+
+
 def finish_overwrite(spark: SparkSession, target_path: str, schema: T.StructType, ts_col: str) -> bool:
     """Repeat the partition overwrite that a stopped run began but did not finish, if there is one.
 
     Each overwrite is recorded beside the target before it starts and after it
     ends, with the staged copy it writes from; one writer per table.
     """
-    path = f"{target_path.rstrip('/')}_overwrites"
-    if not table_exists(spark, path):
-        return False
-    runs = spark.read.schema(OVERWRITES).parquet(path)
-    left = runs.join(runs.where("finished").select("staging"), "staging", "left_anti").collect()
+    left = _unfinished(spark, target_path, first_builds=False)
     for run in left:
         overwrite_partitions(spark, f"{run['staging']}/merged", target_path, schema, run["emptied"], ts_col)
         _record(spark, target_path, run["staging"], run["emptied"], finished=True)
@@ -86,7 +103,7 @@ def finish_overwrite(spark: SparkSession, target_path: str, schema: T.StructType
 
 def upsert_table(spark: SparkSession, target_path: str, batch: DataFrame, schema: T.StructType,
                  keys: Sequence[str] = TRANSFER_KEY, ts_col: str = "block_timestamp",
-                 staging_path: str | None = None, target_schema: T.StructType | None = None) -> dict:
+                 target_schema: T.StructType | None = None) -> dict:
     """Upsert ``batch`` (one row per key) into the table at ``target_path``.
 
     Matching keys are replaced, new keys inserted, other rows untouched.  The
@@ -94,7 +111,7 @@ def upsert_table(spark: SparkSession, target_path: str, batch: DataFrame, schema
     summary with the rows written, the dates rewritten or cleared, and the
     batch's greatest time (``mark_after`` when every row is newer than the
     target).  ``target_schema`` may pass the stored schema when the caller
-    already read it.
+    already read it.  Every attempt stages its partitions in a folder of its own.
 
     Finding the old dates of replaced keys scans the key columns of the whole
     target.  An overwrite that a stopped run left unfinished is completed first.
@@ -103,10 +120,10 @@ def upsert_table(spark: SparkSession, target_path: str, batch: DataFrame, schema
     finish_overwrite(spark, target_path, schema, ts_col)
     stored = target_schema or stored_schema(spark, target_path)
     if stored is None:
-        return _write_full_measured(batch.select(*schema.fieldNames()), target_path, ts_col)
+        return build_first(batch.select(*schema.fieldNames()), target_path, ts_col)
     require_same_schema(stored, batch.schema)
 
-    staging = staging_path or fresh_dir(spark, "upsert-staging")
+    staging = fresh_dir(spark, "upsert-staging")
     # The batch is deterministic, so it is kept (memory, spilling to disk) rather
     # than staged: a lost executor recomputes its part from the lineage.
     incoming = with_block_date(batch.select(*schema.fieldNames()), ts_col).persist(StorageLevel.MEMORY_AND_DISK)
@@ -166,8 +183,8 @@ def refresh_enriched(spark: SparkSession, target_path: str, transfers: DataFrame
         mark = (high_water_mark_value(read_partitioned(spark, target_path, ENRICHED))
                 if stored is not None else None)
     if mark is None:
-        summary = _write_full_measured(enrich_transfers(transfers, prices, metadata, quotes=quotes),
-                                       target_path, "block_timestamp")
+        summary = build_first(enrich_transfers(transfers, prices, metadata, quotes=quotes),
+                              target_path, "block_timestamp")
         summary["mark"] = None
         return summary
     new_slice = transfers.where(newer_than(mark, lookback=lookback))

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import hour_bucket
-from ledgerlake.operators import ingest
+from ledgerlake.operators import enrich, ingest
 from ledgerlake.plans.staging import (
     STAGED_COLUMNS,
     insert_missing_rows,
@@ -19,9 +18,10 @@ from ledgerlake.plans.staging import (
     read_staged,
 )
 from ledgerlake.plans.valuation import FIRST_RUN_END, OVERLAP_START
-from ledgerlake.schemas import STAGED_TRANSFERS, TRANSFERS
-from ledgerlake.session import configure, fresh_dir
-from ledgerlake.sources.sinks import append, append_prices, append_transfers, read_table_at
+from ledgerlake.schemas import ENRICHED, STAGED_TRANSFERS, TRANSFERS
+from ledgerlake.session import fresh_dir
+from ledgerlake.sources.files import read_log_frames, read_price_responses
+from ledgerlake.sources.sinks import append, append_prices, append_transfers, read_table_at, write_full
 from ledgerlake.sources.tables import read_table, read_tables
 
 # Decoded quote rows, as appended to a prices table.
@@ -29,20 +29,38 @@ QUOTES = "blockchain string, token_address string, timestamp timestamp_ntz, usd_
 # Root of the staged log folder as it appears in the listing.
 STAGE_PREFIX = "s3://example-chain-archive/eth/"
 CHAIN = "ethereum"
-log = logging.getLogger(__name__)
 
 
-def run_decode_transfer_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode frames, quarantine rejects and append transfers partitioned by block date."""
+def load_frames(frames: DataFrame, transfers_path: str, rejects_path: str, chain: str = CHAIN) -> None:
+    """Decode frames: append transfers to their table by block date, and quarantine rejects with a reason."""
     # Parsed once and kept (memory, spilling to disk) for the two writes below.
-    classified = ingest.classify_frames(read_table(spark, tables_dir, "log_frames")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    out = fresh_dir(spark, "frames")
+    classified = ingest.classify_frames(frames).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append(ingest.rejected_frames(classified), f"{out}/rejected_frames")
-        append_transfers(ingest.decoded_transfers(classified, CHAIN), f"{out}/transfers")
+        append(ingest.rejected_frames(classified), rejects_path)
+        append_transfers(ingest.decoded_transfers(classified, chain), transfers_path)
     finally:
         classified.unpersist()
+
+
+def value_landing(spark: SparkSession, landing: str, transfers_path: str, prices_path: str, metadata: DataFrame,
+                  watchlist: DataFrame, target_path: str) -> DataFrame:
+    """Load a landing folder into the base tables and build the enriched table from them.
+
+    ``landing`` holds JSON lines in the folders log_frames and price_responses.  Decoded rows
+    are appended to the transfers and prices tables; rejected frames go beside the target.
+    """
+    load_frames(read_log_frames(spark, f"{landing}/log_frames"), transfers_path, f"{target_path}_rejected_frames")
+    responses = read_price_responses(spark, f"{landing}/price_responses")
+    append_prices(ingest.decode_price_responses(responses, watchlist), prices_path)
+    transfers, prices = read_table_at(spark, transfers_path, TRANSFERS), spark.read.schema(QUOTES).parquet(prices_path)
+    write_full(enrich.enrich_transfers(transfers, prices, metadata), target_path)
+    return read_table_at(spark, target_path, ENRICHED)
+
+
+def run_decode_transfer_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode frames, quarantine rejects and append transfers partitioned by block date."""
+    out = fresh_dir(spark, "frames")
+    load_frames(read_table(spark, tables_dir, "log_frames"), f"{out}/transfers", f"{out}/rejected_frames")
     return read_table_at(spark, f"{out}/transfers", TRANSFERS)
 
 
@@ -91,27 +109,21 @@ def run_latest_log_file(spark: SparkSession, tables_dir: str, prefix: str = STAG
     return latest_log_files(read_table(spark, tables_dir, "stage_files"), prefix)
 
 
-def _staged_from_files(spark: SparkSession, tables_dir: str, files: list[str]) -> DataFrame:
+def _staged_from_files(spark: SparkSession, tables_dir: str, files: DataFrame) -> DataFrame:
     target = fresh_dir(spark, "staged_transfers")
     logs = read_table(spark, tables_dir, "raw_logs")
-    report = merge_staged_files(spark, target, logs, _watched(spark, tables_dir), files,
-                                rejects_path=f"{target}_rejects")
-    log.info("rows inserted per file: %s", [tuple(r) for r in report.collect()])
-    configure(spark)
+    merge_staged_files(spark, target, logs, _watched(spark, tables_dir), files.select(F.col("name").alias("load_file")))
     return read_staged(spark, target).select(*STAGED_COLUMNS)
 
 
 def run_load_latest_logs(spark: SparkSession, tables_dir: str, prefix: str = STAGE_PREFIX) -> DataFrame:
     """Merge the greatest-named staged file into an empty staged transfers table."""
-    latest = [r["name"] for r in run_latest_log_file(spark, tables_dir, prefix).collect()]
-    return _staged_from_files(spark, tables_dir, latest)
+    return _staged_from_files(spark, tables_dir, run_latest_log_file(spark, tables_dir, prefix))
 
 
 def run_backfill_staged_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every listed file in name order into an empty staged transfers table."""
-    listing = read_table(spark, tables_dir, "stage_files")
-    names = [r["name"] for r in listing.select("name").collect()]
-    return _staged_from_files(spark, tables_dir, names)
+    return _staged_from_files(spark, tables_dir, read_table(spark, tables_dir, "stage_files"))
 
 
 def _split_staged(spark: SparkSession, tables_dir: str, first_run_end: dt.datetime,

@@ -2,17 +2,20 @@
 
 A merge adds the kept rows of a file whose (transaction_hash, event_index) is
 not yet in the target; rows already there are never rewritten, and a key
-repeated inside one file lands as often as it occurs.  Merging several files
-in name order is computed in one distributed pass: rows whose key is already
-stored are dropped, and of the rest each key keeps the rows of the first file
-(by name) that holds it -- exactly what one merge per file in that order
-leaves behind.  Files merged are recorded in a progress table, and because the
-merge skips stored keys, a rerun or a resumed run inserts nothing twice.
+repeated inside one file lands as often as it occurs.
+
+Files are merged in groups, in name order.  One distributed pass over a group
+drops rows whose key is already stored and keeps, of each other key, the rows of
+the first file (by name) that holds it -- exactly what one merge per file leaves
+behind.  Which files form a group is written down before the first is read, and
+each group has its own folder in every table written, which a repeated attempt
+overwrites.  So a stopped load goes on with the first group not yet finished,
+and neither rows nor rejects are ever written twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +25,7 @@ from pyspark.sql import types as T
 from ledgerlake.functions import relative_path
 from ledgerlake.operators.ingest import classify_raw_logs
 from ledgerlake.schemas import STAGED_KEY, STAGED_TRANSFERS
+from ledgerlake.sources.files import list_log_files, read_raw_logs
 from ledgerlake.sources.sinks import append, table_exists
 
 STAGED_COLUMNS = STAGED_TRANSFERS.fieldNames()
@@ -44,45 +48,112 @@ STAGED_WITH_FILE = T.StructType(list(STAGED_TRANSFERS.fields) + [T.StructField("
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame:
     """The staged transfers table with the file each row was loaded from."""
-    return spark.read.schema(STAGED_WITH_FILE).parquet(path)
+    return _read_groups(spark, path, STAGED_WITH_FILE)
 
 
-def merge_staged_files(spark: SparkSession, target_path: str, logs: DataFrame, contracts: DataFrame,
-                       files: Sequence[str], rejects_path: str | None = None) -> DataFrame:
-    """Insert-only merge of each listed file, in name order, into the staged transfers table.
+LOAD_GROUPS = "load_group int, load_file string"
+LOAD_REPORT = ("load_group int, load_file string, rows_read bigint, rows_selected bigint, rows_rejected bigint, "
+               "rows_inserted bigint")
+FILES_PER_GROUP = 1000
+
+
+def _read_groups(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A table that keeps each load group in a folder of its own."""
+    if not table_exists(spark, path, recursive=True):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
+def plan_load_groups(spark: SparkSession, target_path: str, files: DataFrame, files_per_group: int) -> DataFrame:
+    """All load groups of a target, after giving the files not yet in one (column ``load_file``) groups in name order."""
+    path = f"{target_path.rstrip('/')}_groups"
+    planned = _read_groups(spark, path, LOAD_GROUPS)
+    new = files.select("load_file").distinct().join(planned, "load_file", "left_anti")
+    number, last = new.count(), planned.agg(F.max("load_group")).first()[0]
+    if number:
+        first = 0 if last is None else last + 1
+        groups = new.repartitionByRange(-(-number // files_per_group), "load_file")
+        append(groups.select((F.spark_partition_id() + first).alias("load_group"), "load_file"), path)
+    return _read_groups(spark, path, LOAD_GROUPS)
 
-    Returns a per-file report (load_file, rows_inserted), 0 included.  Amounts
-    of 10^38 or more are written to ``rejects_path`` with their reason.
+
+def merge_log_files(spark: SparkSession, target_path: str, files: DataFrame,
+                    read_logs: Callable[[DataFrame], DataFrame], contracts: DataFrame,
+                    rejects_path: str | None = None, files_per_group: int = FILES_PER_GROUP) -> DataFrame:
+    """Insert-only merge of each file (column ``load_file``), in name order, into the staged transfers table.
+
+    ``read_logs`` returns the raw logs of the files of one group, with ``file_name``.
+    Returns what each file merged by this call added (see ``LOAD_REPORT``), files that
+    add nothing included.  Amounts of 10^38 or more, and data that is no hex number, go
+    to ``rejects_path`` (default: beside the target) with their reason.
     """
-    files = sorted(set(files))
-    progress_path = f"{target_path.rstrip('/')}_progress"
-    if table_exists(spark, progress_path):
-        done = {r["load_file"] for r in spark.read.parquet(progress_path).collect()}
-        files = [f for f in files if f not in done]
-    report_schema = "load_file string, rows_inserted bigint"
-    if not files:
-        return spark.createDataFrame([], report_schema)
-
-    classified = classify_raw_logs(logs.where(F.col("file_name").isin(files)), contracts)
-    if rejects_path:
-        append(classified.where(F.col("reject_reason").isNotNull()), rejects_path)
-    kept = classified.where(F.col("reject_reason").isNull())
-    if table_exists(spark, target_path):
-        kept = kept.join(read_staged(spark, target_path).select(*STAGED_KEY), STAGED_KEY, "left_anti")
+    base = target_path.rstrip("/")
+    reports, rejects_path = f"{base}_reports", (rejects_path or f"{base}_rejects").rstrip("/")
+    groups = plan_load_groups(spark, target_path, files, files_per_group)
+    finished = _read_groups(spark, reports, LOAD_REPORT).select("load_group").distinct()
+    waiting = sorted(r[0] for r in groups.select("load_group").distinct().join(finished, "load_group", "left_anti").collect())
+    for group in waiting:
+        members = groups.where(F.col("load_group") == group).select("load_file")
+        _merge_group(spark, f"group-{group:06d}", group, members, read_logs(members), contracts, base, rejects_path, reports)
+    done = _read_groups(spark, reports, LOAD_REPORT)
+    return done.where(F.col("load_group").isin(waiting)).drop("load_group")
+
+
+def _merge_group(spark: SparkSession, folder: str, group: int, members: DataFrame, logs: DataFrame, contracts: DataFrame,
+                 target: str, rejects: str, reports: str) -> None:
+    # What a stopped attempt left of this group is emptied first, so that its keys do not count as stored.
+    spark.createDataFrame([], STAGED_WITH_FILE).write.mode("overwrite").parquet(f"{target}/{folder}")
+    selected_path = f"{target}_selected/{folder}"
+    classify_raw_logs(logs, contracts).write.mode("overwrite").parquet(selected_path)
+    selected = spark.read.parquet(selected_path)
+    rejected = F.col("reject_reason").isNotNull()
+    selected.where(rejected).write.mode("overwrite").parquet(f"{rejects}/{folder}")
+
+    kept = selected.where(~rejected).join(read_staged(spark, target).select(*STAGED_KEY), STAGED_KEY, "left_anti")
     first_file = kept.groupBy(*STAGED_KEY).agg(F.min("file_name").alias("file_name"))
     inserted = kept.join(first_file, [*STAGED_KEY, "file_name"], "left_semi")
+    append(inserted.select(*STAGED_COLUMNS, F.col("file_name").alias("load_file")), f"{target}/{folder}")
+
+    one = F.lit(1)
+    read = logs.groupBy(F.col("file_name").alias("load_file")).agg(F.count(one).alias("rows_read"))
+    chosen = selected.groupBy(F.col("file_name").alias("load_file")).agg(
+        F.count(one).alias("rows_selected"), F.count_if(rejected).alias("rows_rejected"))
+    added = (spark.read.schema(STAGED_WITH_FILE).parquet(f"{target}/{folder}")
+             .groupBy("load_file").agg(F.count(one).alias("rows_inserted")))
+    report = members
+    for counts in (read, chosen, added):
+        report = report.join(counts, "load_file", "left")
+    # Written last: a group with a report is finished.
+    (report.na.fill(0).select(F.lit(group).alias("load_group"), "*").coalesce(1)
+     .write.mode("overwrite").parquet(f"{reports}/{folder}"))
 
-    # The new rows (batch-sized, not table-sized) are kept for the count and the write.
-    rows = inserted.select(*STAGED_COLUMNS, F.col("file_name").alias("load_file")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = {r["load_file"]: r["n"] for r in rows.groupBy("load_file").agg(F.count(F.lit(1)).alias("n"))
-                  .collect()}
-        append(rows, target_path)
-    finally:
-        rows.unpersist()
-    spark.createDataFrame([(f,) for f in files], "load_file string").write.mode("append").parquet(progress_path)
-    return spark.createDataFrame([(f, counts.get(f, 0)) for f in files], report_schema)
+
+def merge_staged_files(spark: SparkSession, target_path: str, logs: DataFrame, contracts: DataFrame,
+                       files: Sequence[str] | DataFrame, rejects_path: str | None = None,
+                       files_per_group: int = FILES_PER_GROUP) -> DataFrame:
+    """Merge the named files' rows of a raw-logs table (see ``merge_log_files``)."""
+    if not isinstance(files, DataFrame):
+        files = spark.createDataFrame([(f,) for f in files], "load_file string")
+
+    def read_logs(members: DataFrame) -> DataFrame:
+        return logs.join(members.withColumnRenamed("load_file", "file_name"), "file_name", "left_semi")
+
+    return merge_log_files(spark, target_path, files, read_logs, contracts, rejects_path, files_per_group)
+
+
+def load_log_folder(spark: SparkSession, folder: str, target_path: str, contracts: DataFrame, name_prefix: str = "",
+                    files_per_group: int = FILES_PER_GROUP) -> DataFrame:
+    """Merge every log file found below ``folder`` into the staged transfers table, and report what each added.
+
+    A file is named by ``name_prefix`` and its path below the folder.  The files of one group
+    are read at a time.  A rerun loads only files that are new in the folder.
+    """
+    def read_logs(members: DataFrame) -> DataFrame:
+        paths = [f"{folder.rstrip('/')}/{r[0].removeprefix(name_prefix)}" for r in members.collect()]
+        return read_raw_logs(spark, *paths, folder=folder, name_prefix=name_prefix)
+
+    files = list_log_files(spark, folder, name_prefix).select(F.col("name").alias("load_file"))
+    return merge_log_files(spark, target_path, files, read_logs, contracts, files_per_group=files_per_group)
 
 
 def insert_missing_rows(spark: SparkSession, target_path: str, source: DataFrame,

@@ -72,6 +72,14 @@ STAGED_TRANSFERS = _struct(
 )
 STAGED_KEY = ["transaction_hash", "event_index"]
 
+BLOCKS = _struct(
+    ("blockchain", S, False), ("block_number", L, False), ("block_hash", S, False),
+    ("block_timestamp", TS, False), ("fetched_at", TS, False),
+)
+
+#: Mints come from this address and burns go to it.
+ZERO_ADDRESS = "0x" + "0" * 40
+
 REJECTED_FRAMES = _struct(("message", S, True), ("received_at", TS, True), ("reject_reason", S, False))
 
 BASE_TABLES = {
@@ -83,6 +91,7 @@ BASE_TABLES = {
     "log_frames": LOG_FRAMES,
     "raw_logs": RAW_LOGS,
     "stage_files": STAGE_FILES,
+    "blocks": BLOCKS,
 }
 
 # Declared rules of the three base tables: columns that may not be NULL and the

@@ -23,10 +23,10 @@ def with_block_date(df: DataFrame, ts_col: str = "block_timestamp") -> DataFrame
     return df.withColumn(DATE_COLUMN, day_of(ts_col))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table with at least one file."""
+def table_exists(spark: SparkSession, path: str, recursive: bool = False) -> bool:
+    """True when ``path`` (or, if ``recursive``, any folder below) holds a readable Parquet table with at least one file."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.option("recursiveFileLookup", str(recursive).lower()).parquet(path).schema
         return True
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):

@@ -19,7 +19,7 @@ from ledgerlake.session import configure
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 TABLES = ["transfers", "prices", "asset_metadata", "watchlist", "price_responses", "log_frames",
-          "raw_logs", "stage_files"]
+          "raw_logs", "stage_files", "blocks"]
 
 
 def tables_dir(name: str) -> str:

@@ -11,7 +11,7 @@ from ledgerlake.operators.quality import SchemaChangeError, require_same_schema,
 from ledgerlake.plans.incremental import catch_up_daily, refresh_enriched, upsert_table
 from ledgerlake.schemas import ENRICHED, TRANSFER_VIEW_COLUMNS, TRANSFERS
 from ledgerlake.session import fresh_dir
-from ledgerlake.sources.sinks import read_partitioned, read_table_at
+from ledgerlake.sources.sinks import read_partitioned, read_table_at, with_block_date
 
 VIEW = TRANSFERS.__class__([TRANSFERS[c] for c in TRANSFER_VIEW_COLUMNS])
 T0 = dt.datetime(2024, 3, 1, 10, 0, 0)
@@ -198,3 +198,50 @@ def test_drift_names_missing_extra_and_changed_keys(spark):
     found = {r["transaction_hash"]: tuple(r)[3:] for r in table_drift(kept, rebuilt).collect()}
     assert found == {"gone": ("extra", T0, None, 2.0, None), "new": ("missing", None, None, None, 4.0),
                      "moved": ("changed", T0, T0, 3.0, None)}
+
+
+def _stop_after(monkeypatch, name, day):
+    """Make a write of the upsert module store only one date and then stop, as a lost driver would."""
+    from ledgerlake.plans import incremental
+    whole = getattr(incremental, name)
+
+    def part(*args, **kwargs):
+        if name == "write_full":
+            rows, target = with_block_date(args[0]), args[1]
+        else:
+            rows, target = args[0].read.parquet(args[1]), args[2]
+        (rows.where(F.col("block_date") == F.lit(day.date())).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("block_date").parquet(target))
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(incremental, name, part)
+    return lambda: monkeypatch.setattr(incremental, name, whole)
+
+
+def test_a_stopped_first_build_is_made_again(spark, monkeypatch):
+    transfers, prices, metadata = _tables(spark, [_row(tx, 1, T0 + dt.timedelta(days=i)) for i, tx in enumerate("abc")])
+    path = fresh_dir(spark, "first-build-stopped")
+    repair = _stop_after(monkeypatch, "write_full", T0 + dt.timedelta(days=2))
+    with pytest.raises(RuntimeError):
+        refresh_enriched(spark, path, transfers, prices, metadata)
+    repair()
+    refresh_enriched(spark, path, transfers, prices, metadata)
+    assert sorted(r["transaction_hash"] for r in read_table_at(spark, path, ENRICHED).collect()) == ["a", "b", "c"]
+    assert refresh_enriched(spark, path, transfers, prices, metadata)["mode"] == "upsert"
+
+
+def test_a_replayed_batch_that_stops_loses_no_row(spark, monkeypatch):
+    from ledgerlake.streaming.jobs import _upsert_each_batch
+    days = [T0 + dt.timedelta(days=i) for i in range(3)]
+    path = fresh_dir(spark, "replayed-batch")
+    write = _upsert_each_batch(VIEW, path, ["transaction_hash"], "block_timestamp")
+    write(spark.createDataFrame([_row(tx, 1, day) for tx, day in zip("abc", days)], VIEW), 0)
+    batch = spark.createDataFrame([_row("a", 1, days[0], 2.0), _row("c", 1, days[1], 2.0)], VIEW)
+    write(batch, 1)
+    repair = _stop_after(monkeypatch, "overwrite_partitions", days[0])
+    with pytest.raises(RuntimeError):
+        write(batch, 1)  # replayed, and stopped after one date
+    repair()
+    write(batch, 1)
+    got = sorted((r["transaction_hash"], r["raw_amount"]) for r in read_table_at(spark, path, VIEW).collect())
+    assert got == [("a", 2.0), ("b", 1.0), ("c", 2.0)]

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import duckdb
+import pytest
 
 from ledgerlake.operators.ingest import decode_raw_logs, watched_contracts
 from ledgerlake.plans.staging import (
     BACKFILL_STAGED_LOGS_SQL,
     STAGED_COLUMNS,
     insert_missing_rows,
+    load_log_folder,
     merge_staged_files,
     read_staged,
 )
@@ -93,3 +95,45 @@ def test_jobs_read_back_empty_outputs(spark):
     decoded = decode_raw_logs(logs, contracts)
     append(decoded.where("false"), target)
     assert insert_missing_rows(spark, target, decoded) == decoded.count()
+
+
+def test_a_stopped_load_goes_on_with_the_next_group(spark, monkeypatch):
+    from ledgerlake.plans import staging
+    logs, contracts, names = _inputs(spark)
+    target = fresh_dir(spark, "staged-stopped")
+    whole, calls = staging.append, []
+
+    def stops_in_second_group(df, path, *args):
+        if "/group-" in path:
+            calls.append(path)
+        whole(df, path, *args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(staging, "append", stops_in_second_group)
+    with pytest.raises(RuntimeError):
+        merge_staged_files(spark, target, logs, contracts, names, files_per_group=1)
+    monkeypatch.setattr(staging, "append", whole)
+    report = merge_staged_files(spark, target, logs, contracts, names, files_per_group=1)
+    assert 0 < report.count() < len(names)  # the first group is not merged again
+    actual = [tuple(r) for r in read_staged(spark, target).select(*STAGED_COLUMNS).collect()]
+    duck = duck_for(tables_dir(FOLDER))
+    ok, detail = same_rows(actual, duck.execute(BACKFILL_STAGED_LOGS_SQL).fetchall())
+    assert ok, detail
+    rejects = spark.read.option("recursiveFileLookup", "true").parquet(f"{target}_rejects").count()
+    selected = spark.read.option("recursiveFileLookup", "true").parquet(f"{target}_selected")
+    assert rejects == selected.where("reject_reason IS NOT NULL").count() > 0
+
+
+def test_folder_of_log_files_is_loaded_once(spark):
+    logs, contracts, _ = _inputs(spark)
+    folder, target = fresh_dir(spark, "log-folder"), fresh_dir(spark, "staged-folder")
+    logs.drop("file_name").repartition(3).write.parquet(f"{folder}/date=2024-03-01")
+    report = load_log_folder(spark, folder, target, contracts, "store/").collect()
+    assert len(report) == 3 and all(r["load_file"].startswith("store/date=2024-03-01/part-") for r in report)
+    assert sum(r["rows_read"] for r in report) == logs.count()
+    assert sum(r["rows_inserted"] for r in report) == read_staged(spark, target).count() > 0
+    assert load_log_folder(spark, folder, target, contracts, "store/").collect() == []
+    logs.drop("file_name").coalesce(1).write.parquet(f"{folder}/date=2024-03-02")
+    again = load_log_folder(spark, folder, target, contracts, "store/").collect()
+    assert [r["rows_inserted"] for r in again] == [0]

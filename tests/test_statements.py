@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlake.operators import enrich, ingest, metrics, quality, reports
-from ledgerlake.plans import analytics, ingestion, staging, valuation
+from ledgerlake.operators import enrich, ingest, metrics, quality, reports, settlement
+from ledgerlake.plans import analytics, chain, ingestion, staging, valuation
 
 from .conftest import duck_for, same_rows, tables_dir
 
@@ -64,6 +64,7 @@ CASES = {
     "backfill_staged_logs": (ingestion.run_backfill_staged_logs, staging.BACKFILL_STAGED_LOGS_SQL),
     "insert_missing": (ingestion.run_insert_missing, staging.INSERT_MISSING_SQL),
     "rows_inserted": (ingestion.run_rows_inserted, staging.ROWS_INSERTED_SQL),
+    "settle_transfers": (chain.run_settle_transfers, settlement.SETTLE_TRANSFERS_SQL),
     "quote_lookahead": (analytics.run_quote_lookahead, reports.QUOTE_LOOKAHEAD_SQL),
     "address_daily_balances": (analytics.run_address_daily_balances, metrics.ADDRESS_DAILY_BALANCES_SQL),
 }
