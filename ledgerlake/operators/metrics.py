@@ -62,12 +62,21 @@ def fill_hour_gaps(df: DataFrame, keys: list[str], empty: dict[str, object], hou
                         *[F.when(own, F.col(c)).otherwise(F.lit(v)).alias(c) for c, v in empty.items()])
 
 
+def filled_hours(enriched: DataFrame) -> DataFrame:
+    """USD volume and distinct transactions of the hours that have transfers."""
+    return (_timed(enriched).withColumn("hour", hour_bucket("block_timestamp"))
+            .groupBy("hour")
+            .agg(F.coalesce(F.sum("amount_usd"), F.lit(0.0)).alias("total_usd"),
+                 F.countDistinct("transaction_hash").alias("transaction_count")))
+
+
 def hourly_metrics(enriched: DataFrame) -> DataFrame:
     """Hourly USD volume and distinct transactions, every hour from first to last filled."""
-    hourly = (_timed(enriched).withColumn("hour", hour_bucket("block_timestamp"))
-              .groupBy("hour")
-              .agg(F.coalesce(F.sum("amount_usd"), F.lit(0.0)).alias("total_usd"),
-                   F.countDistinct("transaction_hash").alias("transaction_count")))
+    return hourly_series(filled_hours(enriched))
+
+
+def hourly_series(hourly: DataFrame) -> DataFrame:
+    """The dashboard series of ``filled_hours``, with zeros for the hours between them."""
     return (fill_hour_gaps(hourly, [], {"total_usd": 0.0, "transaction_count": 0})
             .select(F.col("hour").alias("block_timestamp"), "total_usd",
                     F.col("transaction_count").cast("long")))

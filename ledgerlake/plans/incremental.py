@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -57,12 +57,12 @@ def _date_filter(dates: Sequence[dt.date | None]):
     return cond
 
 
-OVERWRITES = "staging string, emptied array<date>, finished boolean"
+OVERWRITES = "staging string, dates array<date>, emptied array<date>, finished boolean"
 FIRST_BUILD = "first-build-"
 
 
-def _record(spark: SparkSession, target_path: str, staging: str, emptied: list, finished: bool) -> None:
-    spark.createDataFrame([(staging, emptied, finished)], OVERWRITES).coalesce(1).write.mode("append").parquet(
+def _record(spark: SparkSession, target_path: str, staging: str, dates: list | None, emptied: list, finished: bool) -> None:
+    spark.createDataFrame([(staging, dates, emptied, finished)], OVERWRITES).coalesce(1).write.mode("append").parquet(
         f"{target_path.rstrip('/')}_overwrites")
 
 
@@ -77,13 +77,21 @@ def _unfinished(spark: SparkSession, target_path: str, first_builds: bool) -> li
             .where(kind if first_builds else ~kind).collect())
 
 
+def finished_writes(spark: SparkSession, target_path: str) -> DataFrame:
+    """Every finished write of a table: its id (``staging``) and the ``dates`` it changed, NULL for all of them."""
+    path = f"{target_path.rstrip('/')}_overwrites"
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], "staging string, dates array<date>")
+    return spark.read.schema(OVERWRITES).parquet(path).where("finished").select("staging", "dates")
+
+
 def build_first(df: DataFrame, target_path: str, ts_col: str) -> dict:
     """Write a table for the first time, recorded so that a build stopped part-way is made again."""
     spark = df.sparkSession
-    _record(spark, target_path, f"{FIRST_BUILD}{uuid.uuid4().hex}", [], finished=False)
+    _record(spark, target_path, f"{FIRST_BUILD}{uuid.uuid4().hex}", None, [], finished=False)
     write_full(df, target_path, ts_col)
     for run in _unfinished(spark, target_path, first_builds=True):
-        _record(spark, target_path, run["staging"], [], finished=True)
+        _record(spark, target_path, run["staging"], None, [], finished=True)
     written = read_partitioned(spark, target_path, df.schema)
     return {"mode": "full", "rows": None, "mark_after": written.agg(F.max(ts_col)).first()[0]}
 
@@ -97,7 +105,7 @@ def finish_overwrite(spark: SparkSession, target_path: str, schema: T.StructType
     left = _unfinished(spark, target_path, first_builds=False)
     for run in left:
         overwrite_partitions(spark, f"{run['staging']}/merged", target_path, schema, run["emptied"], ts_col)
-        _record(spark, target_path, run["staging"], run["emptied"], finished=True)
+        _record(spark, target_path, run["staging"], run["dates"], run["emptied"], finished=True)
     return bool(left)
 
 
@@ -151,9 +159,9 @@ def upsert_table(spark: SparkSession, target_path: str, batch: DataFrame, schema
         present = {r[0] for r in read_partitioned(spark, f"{staging}/merged", schema)
                    .where(_date_filter(left_only)).select(DATE_COLUMN).distinct().collect()}
         emptied = [d for d in left_only if d not in present]
-    _record(spark, target_path, staging, emptied, finished=False)
+    _record(spark, target_path, staging, dates, emptied, finished=False)
     overwrite_partitions(spark, f"{staging}/merged", target_path, schema, emptied, ts_col)
-    _record(spark, target_path, staging, emptied, finished=True)
+    _record(spark, target_path, staging, dates, emptied, finished=True)
     return {"mode": "upsert", "rows": rows, "dates": dates, "emptied": emptied, "mark_after": stats["max_ts"]}
 
 
@@ -215,12 +223,13 @@ def reprice_enriched(spark: SparkSession, target_path: str, prices: DataFrame, m
 
 def catch_up_daily(spark: SparkSession, target_path: str, transfers: DataFrame, prices: DataFrame,
                    metadata: DataFrame, first_day: dt.date, last_day: dt.date,
-                   progress_path: str | None = None) -> list[dict]:
+                   progress_path: str | None = None, after_run: Callable[[], object] | None = None) -> list[dict]:
     """Replay one incremental refresh per day, as a daily schedule would have run.
 
     Run D sees transfers with ``block_timestamp`` before D + 1 day.  Applied
     days are recorded in a progress table after each run, so a stopped replay
-    resumes at the first day not yet applied.
+    resumes at the first day not yet applied.  ``after_run`` is called after each
+    run, before it is recorded.
     """
     progress_path = progress_path or f"{target_path.rstrip('/')}_progress"
     done: set[dt.date] = set()
@@ -240,6 +249,8 @@ def catch_up_daily(spark: SparkSession, target_path: str, transfers: DataFrame,
             summary = refresh_enriched(spark, target_path, seen, prices, metadata, mark=mark, quotes=quotes)
             mark = summary["mark_after"]
             summaries.append({"day": day, "mode": summary["mode"], "rows": summary.get("rows")})
+            if after_run:
+                after_run()
             spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(progress_path)
         day += dt.timedelta(days=1)
     return summaries

@@ -77,6 +77,8 @@ BLOCKS = _struct(
     ("block_timestamp", TS, False), ("fetched_at", TS, False),
 )
 
+HOURLY_SERIES = _struct(("hour", TS, True), ("total_usd", D, True), ("transaction_count", L, True))
+
 #: Mints come from this address and burns go to it.
 ZERO_ADDRESS = "0x" + "0" * 40
 

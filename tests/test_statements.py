@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlake.operators import enrich, ingest, metrics, quality, reports, settlement
-from ledgerlake.plans import analytics, chain, ingestion, staging, valuation
+from ledgerlake.operators import activity, enrich, ingest, metrics, quality, reports, settlement
+from ledgerlake.plans import analytics, chain, ingestion, series, staging, valuation
 
 from .conftest import duck_for, same_rows, tables_dir
 
@@ -65,6 +65,7 @@ CASES = {
     "insert_missing": (ingestion.run_insert_missing, staging.INSERT_MISSING_SQL),
     "rows_inserted": (ingestion.run_rows_inserted, staging.ROWS_INSERTED_SQL),
     "settle_transfers": (chain.run_settle_transfers, settlement.SETTLE_TRANSFERS_SQL),
+    "active_address_windows": (series.run_active_address_windows, activity.ACTIVE_ADDRESS_WINDOWS_SQL),
     "quote_lookahead": (analytics.run_quote_lookahead, reports.QUOTE_LOOKAHEAD_SQL),
     "address_daily_balances": (analytics.run_address_daily_balances, metrics.ADDRESS_DAILY_BALANCES_SQL),
 }
