@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from ledgerlake.llm.chunks import in_chunks
 from ledgerlake.llm.wordhash import (Words, find_words, hash_windows, hash_words, mix, pack, text_bytes, text_column,
                                      unpack)
+from ledgerlake.llm.workers import free_memory
 
 SKETCH_ROWS = 2
 LOW = np.uint64(0xFFFFFFFF)
@@ -64,6 +65,19 @@ def has_earlier(first: np.ndarray, second: np.ndarray, ids: np.ndarray) -> np.nd
     return found
 
 
+def _is_new(values: np.ndarray) -> np.ndarray:
+    """Marks the first of each run of equal values."""
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return new
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; ``values`` is sorted in place."""
+    values.sort()
+    return values[_is_new(values)]
+
+
 def _windows(texts: pa.ChunkedArray, window: int) -> tuple[np.ndarray, np.ndarray, Words, np.ndarray, np.ndarray, np.ndarray]:
     offsets, data = text_bytes(texts)
     words = find_words(offsets, data)
@@ -86,10 +100,13 @@ def cut_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_
     parts, shards, width = in_chunks(docs, id_col, text_col, F.struct(*(c for c in kept if c != text_col)).alias("row"))
 
     def sketch(key: tuple, table: pa.Table) -> pa.Table:
-        found = _windows(table["text"], window)[3]
+        free_memory()
+        offsets, data = text_bytes(table["text"])
+        words = find_words(offsets, data)
+        found, _ = hash_windows(hash_words(data, words), words, window)
         rows: dict[str, list] = {"shard": [], "chunk": [], "line": [], "cells": []}
         for line in range(SKETCH_ROWS):
-            cells = np.unique(_cell(found, line, shards, width))
+            cells = _distinct(_cell(found, line, shards, width))
             ends = _by_shard(cells, shards)
             for shard in np.flatnonzero(ends[1:] > ends[:-1]).tolist():
                 part = (cells[ends[shard]:ends[shard + 1]] & LOW).astype(np.uint32)
@@ -108,18 +125,22 @@ def cut_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_
         return table.select(["chunk", "shard", "line"]).append_column("flags", pa.array(flags, pa.binary()))
 
     def repeated(key: tuple, table: pa.Table, flags: pa.Table) -> pa.Table:
+        free_memory()
         _, _, words, first, second, at = _windows(table["text"], window)
         ids = _ids(table["id"])[words.row[at]]
         by_row = {(f["line"], f["shard"]): f["flags"] for f in flags.to_pylist()}
-        left = np.arange(len(first))
+        stays = np.ones(len(first), bool)
         for line in range(SKETCH_ROWS):
             cells = _cell(first, line, shards, width)
-            known = np.unique(cells)
-            ends = _by_shard(known, shards)
+            order = np.argsort(cells)
+            cells = cells[order]
+            new = _is_new(cells)
+            ends = _by_shard(cells[new], shards)
             marks = [np.unpackbits(np.frombuffer(by_row[line, s], np.uint8), count=ends[s + 1] - ends[s])
                      for s in np.flatnonzero(ends[1:] > ends[:-1]).tolist()]
             if marks:
-                left = left[np.concatenate(marks)[np.searchsorted(known, cells[left])] > 0]
+                stays[order] &= np.concatenate(marks)[np.cumsum(new) - 1] > 0
+        left = np.flatnonzero(stays)
         left = left[np.lexsort((ids[left], second[left], first[left]))]
         a, b = first[left], second[left]
         left = left[np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])] if len(left) else left
@@ -139,6 +160,7 @@ def cut_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_
                          "second": pa.array([pack(x[k]) for x, k in zip(second, late)], pa.binary())})
 
     def cut(table: pa.Table, known: pa.Table) -> pa.Table:
+        free_memory()
         offsets, data, words, first, second, at = _windows(table["text"], window)
         late = has_earlier(first, second, _ids(table["id"])[words.row[at]])
         if known.num_rows:

@@ -1,14 +1,17 @@
-"""Makes this library importable in Spark's Python workers."""
+"""Spark's Python workers: makes this library importable there, and gives back what earlier tasks left in them."""
 
 from __future__ import annotations
 
+import ctypes
 import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 import ledgerlake
+from ledgerlake.llm import tokenizing
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -22,3 +25,15 @@ def ship_library(spark: SparkSession) -> None:
     root = os.path.dirname(os.path.dirname(os.path.abspath(ledgerlake.__file__)))
     target = os.path.join(tempfile.mkdtemp(prefix="ledgerlake-"), "ledgerlake-package")
     context.addPyFile(shutil.make_archive(target, "zip", root, "ledgerlake"))
+
+
+def free_memory() -> None:
+    """Return unused memory of this worker to the system before a step that needs much of it.
+
+    Workers outlive their tasks, and so do tokenizers, known words and freed but unreturned buffers.
+    """
+    tokenizing.forget()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
