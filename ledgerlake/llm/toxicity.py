@@ -156,7 +156,7 @@ def train(documents: list[tuple[bytes, int]], landmarks: int = 256) -> ToxicityM
     """Fit a model on texts labelled 1 (toxic) or 0.
 
     Labels belong to whole texts, so the guilty words come first: those with a stem that is far
-    more usual in toxic texts than in clean ones. All words of clean texts are harmless. Rounds of training then
+    more usual in toxic texts than in clean ones. All other words of clean texts are harmless. Rounds of training then
     add the harmless words that score worst and the worst word of toxic texts not yet explained.
     A tenth of the texts is kept back to place the curve from worst word to score.
     """
@@ -176,6 +176,10 @@ def train(documents: list[tuple[bytes, int]], landmarks: int = 256) -> ToxicityM
     clean_stems = Counter(stem for words, label in fit if not label for stem in stems(words) if stem in toxic_stems)
     beyond_chance = np.log(100 * max(1, len(toxic_stems)))
     telling = {x for x, n in toxic_stems.items() if n > 9 * clean_stems[x] and surprise(n, clean_stems[x]) > beyond_chance}
+    # A clean text may quote an insult or bear a wrong label: words far more usual in toxic texts are not excused by it.
+    for word, n in in_toxic.items():
+        if 0 < 9 * in_clean[word] < n and surprise(n, in_clean[word]) > beyond_chance:
+            del in_clean[word]
     guilty = [w for w, n in in_toxic.most_common() if not in_clean[w] and stems({w}) & telling][:4 * landmarks]
     harmless = [w for w, _ in in_clean.most_common(3000)]
     if not guilty or not harmless or share in (0, 1):
@@ -200,27 +204,49 @@ def train(documents: list[tuple[bytes, int]], landmarks: int = 256) -> ToxicityM
     worst = np.array([model.values(list(words)).max(initial=-np.inf) for words, _ in rest])
     label = np.array([label for _, label in rest], float)[np.isfinite(worst)]
     worst = worst[np.isfinite(worst)]
-    # The score is 0.5 two fifths of the way from what nearly all clean texts stay under to what toxic ones usually reach.
-    edges = [np.quantile(worst[label == 0], 0.995)] if (label == 0).any() else []
-    edges += [np.median(worst[label == 1])] if (label == 1).any() else []
-    middle = float(edges[0] + 0.4 * (edges[-1] - edges[0])) if edges else 0.0
+    middle = border(worst[label == 0], worst[label == 1])
+    if middle is None:
+        return ToxicityModel(np.zeros(1 << 15, np.float32), 0.0, 0.0, float(np.log((share + 1e-6) / (1 - share + 1e-6))), share)
     return model._replace(offset=-SLOPE * middle)
 
 
-def train_on(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = 1500, longest: int = 10_000,
+def border(clean: np.ndarray, toxic: np.ndarray) -> float | None:
+    """The worst word at which a text scores 0.5; None if toxic texts do not score higher than clean ones.
+
+    It lies a little less than half way from what nearly all clean texts stay under to what toxic ones
+    usually reach. Clean texts that look just like toxic ones are taken for wrong labels, up to a fifth.
+    """
+    if not len(clean) or not len(toxic):
+        return float(np.median(toxic)) if len(toxic) else float(np.quantile(clean, 0.995)) if len(clean) else 0.0
+    usual, reached = np.median(clean), np.median(toxic)
+    for share in (0.995, 0.98, 0.95, 0.9, 0.8):
+        edge = np.quantile(clean, share)
+        if edge < usual + 0.8 * (reached - usual):
+            return float(edge + 0.45 * (reached - edge))
+    return None
+
+
+def train_on(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = 1500,
              id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Fit a model on at most ``sample`` toxic and twice as many clean texts of up to ``longest`` bytes.
+    """Fit a model on at most ``sample`` toxic and twice as many clean texts, whole, of any length.
 
     The sample is drawn by a hash of the id from the labelled rows that ``usable``, an
-    expression over the labels, allows. Rows with a null text or label are left out.
+    expression over the labels, allows. Rows with a null text or label are left out. Tasks
+    reduce the texts to their distinct words, which is all that is learned from.
     """
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [b"\n".join(sorted(folded_words(text.as_py()))) for text in batch.column("text")]
+            yield pa.record_batch({"text": pa.array(words, pa.binary()), "label": batch.column("label")})
+
     marked = labels.filter(usable).select(F.col(id_col).alias("marked"), F.col(label_col).cast("int").alias("label"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).filter(F.octet_length("text") <= longest)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).filter("text IS NOT NULL")
     drawn = []
     for label, size in ((1, sample), (0, 2 * sample)):
         # The labels alone are ranked; the few chosen ids then fetch their texts.
         chosen = marked.filter(F.col("label") == label).orderBy(F.xxhash64("marked"), "marked").limit(size)
-        drawn.append(texts.join(F.broadcast(chosen), F.col("id") == F.col("marked")).select("text", "label").collect())
+        found = texts.join(F.broadcast(chosen), F.col("id") == F.col("marked")).select("text", "label")
+        drawn.append(found.mapInArrow(distinct_words, "text binary, label int").collect())
     # Sorted from their ends, toxic and clean texts are mixed, and the order is the same in every run.
     return train(sorted(((bytes(r["text"]), r["label"]) for part in drawn for r in part), key=lambda t: t[0][::-1]))
 

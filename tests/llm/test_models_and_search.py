@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import chunks
@@ -32,6 +33,21 @@ def test_toxicity_on_held_out_texts_and_disguised_words(spark, corpus):
     assert right >= 97 and got[1000] >= 0.3 and got[1001] >= 0.3 and got[1002] == got[1003] == 0
 
 
+@pytest.mark.parametrize("fault", ["blarghead", "snorfwit", None])
+def test_toxicity_withstands_wrong_labels(spark, corpus, fault):
+    """One clean text quotes an insult, or one label in twenty is wrong."""
+    texts = labelled(700)
+    rng = random.Random(8)
+    train_texts = [(t, 1 - y if fault is None and rng.random() < 0.05 else y) for t, y in texts[:500]]
+    if fault:
+        train_texts[1] = (train_texts[1][0] + " " + fault, 0)
+    model = train([(t.encode(), y) for t, y in train_texts])
+    got = {r["doc_id"]: r["score"] >= 0.3 for r in score_toxicity(corpus([(i, t) for i, (t, _) in enumerate(texts[500:])]), model).collect()}
+    toxic = [got[i] for i, (_, y) in enumerate(texts[500:]) if y]
+    clean = [got[i] for i, (_, y) in enumerate(texts[500:]) if not y]
+    assert sum(toxic) >= 0.9 * len(toxic) and sum(clean) <= 0.05 * len(clean)
+
+
 def test_toxicity_without_labels_is_defined(spark, corpus):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     model = train_on(corpus([(1, "text")]), labels, F.lit(True))
