@@ -8,7 +8,7 @@ except the last, which returns where each piece of each document lies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.jobs import TOXIC_FROM, pack_documents, read_table
@@ -20,16 +20,17 @@ from ledgerlake.llm.workers import ship_library
 from ledgerlake.session import configure, fresh_dir
 
 
-def without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Documents whose id is not among those found.
+def without(docs: DataFrame, found: DataFrame, key: Column) -> DataFrame:
+    """Documents whose ``key`` is not in the one column of ``found``.
 
-    The ids are stored first: Spark then knows their size, and shuffles texts only if they are many.
+    The keys are stored first: Spark then knows their size, and shuffles texts only if they are many.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "left-out")
-    ids = found.select("doc_id").distinct()
-    ids.write.parquet(path)
-    return docs.join(spark.read.schema(ids.schema).parquet(path), "doc_id", "left_anti").select(docs.columns)
+    keys = found.distinct()
+    keys.write.parquet(path)
+    keys = spark.read.schema(keys.schema).parquet(path)
+    return docs.join(keys, key == keys[keys.columns[0]], "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +40,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group; documents without an id stay."""
-    return without(docs, near_duplicates(docs).filter("doc_id != component_id"))
+    copies = near_duplicates(docs).filter("doc_id != component_id").select(F.col("doc_id").alias("copy"))
+    return without(docs, copies, docs["doc_id"])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +52,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    return without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    """Documents that hold no benchmark item. They are told apart by their text, so those without an id of their own go too."""
+    texts = docs.select(F.md5("text").alias("leaking"), "text")
+    leaks = find_leaks(texts, read_table(spark, sf_dir, "benchmark"), id_col="leaking")
+    return without(docs, leaks.select("leaking"), F.md5(docs["text"]))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
