@@ -20,11 +20,11 @@ def store(spark, folder, documents, items=()):
 
 
 def test_stages_take_out_copies_passages_and_leaks(spark, tmp_path):
-    item, passage, long = invented(30, 1), invented(60, 2), invented(9000, 3)
+    item, other, passage, long = invented(30, 1), invented(30, 10), invented(60, 2), invented(9000, 3)
     texts = {1: invented(80, 4), 2: f"{invented(300, 5)} {passage}", 3: f"{passage} {invented(300, 6)}", 4: f"{invented(90, 7)} {item}",
              5: None, 6: "", 7: long, 8: long}
-    rows = [(i, t, None, None, None, "own") for i, t in texts.items()] + [(None, invented(50, 8), "en", "web", 1, None), (None, f"{item} {invented(50, 9)}", "en", "web", 1, None)]
-    store(spark, str(tmp_path), rows, [(1, item), (2, None)])
+    rows = [(i, t, None, None, None, "own") for i, t in texts.items()] + [(None, invented(50, 8), "en", "web", 1, None), (None, f"{other} {invented(50, 9)}", "en", "web", 1, None)]
+    store(spark, str(tmp_path), rows, [(1, item), (2, None), (3, other)])
     docs = corpus_pipeline.read_table(spark, str(tmp_path), "documents")
     copies_gone = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
     assert {r["doc_id"] for r in copies_gone.collect()} == {1, 2, 3, 4, 5, 7, None}  # null and empty texts are copies of each other
