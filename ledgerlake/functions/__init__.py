@@ -23,13 +23,12 @@ from ledgerlake.functions.times import (
     epoch_hours,
     epoch_to_timestamp,
     hour_bucket,
-    ingestion_time,
     to_second,
 )
 
 __all__ = [
     "TRANSFER_TOPIC", "day_of", "epoch_hours", "epoch_to_timestamp", "hex_to_decimal",
-    "hex_to_double", "hex_to_long", "hour_bucket", "ingestion_time", "is_hex",
+    "hex_to_double", "hex_to_long", "hour_bucket", "is_hex",
     "is_json", "normalize_address", "parse_quotes", "pick_quote", "relative_path", "scale_amount",
     "strip_hex", "to_second", "topic", "topic_to_address", "usd_value",
 ]

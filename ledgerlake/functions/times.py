@@ -39,10 +39,3 @@ def epoch_hours(ts: ColumnLike) -> Column:
 def epoch_to_timestamp(seconds: ColumnLike) -> Column:
     """Unix epoch seconds to a UTC wall-clock timestamp."""
     return F.timestamp_seconds(_col(seconds)).cast("timestamp_ntz")
-
-
-def ingestion_time(ts: ColumnLike | None = None) -> Column:
-    """Insertion time cut to the second: the given column, or the current clock."""
-    base = F.current_timestamp() if ts is None else F.coalesce(_col(ts).cast("timestamp"),
-                                                              F.current_timestamp())
-    return to_second(base)

@@ -132,11 +132,6 @@ def changed_values(stored: DataFrame, quotes: DataFrame) -> DataFrame:
             .select(*ENRICHED_COLUMNS, *old.values()))
 
 
-def order_transfers(df: DataFrame) -> DataFrame:
-    """Time ascending, then event index descending (the model's presentation order)."""
-    return df.orderBy(F.col("block_timestamp").asc_nulls_last(), F.col("event_index").desc_nulls_last())
-
-
 # DuckDB statements stating the same results over views named like the tables.
 PRICE_VIEW_SQL = """
 SELECT p.blockchain, p.token_address, m.symbol, p.timestamp, p.usd_price, m.decimals, p.inserted_at

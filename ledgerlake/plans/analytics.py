@@ -22,7 +22,7 @@ PERIOD_LAST_DAY = dt.date(2024, 3, 30)
 def run_transfers_between(spark: SparkSession, tables_dir: str, start: dt.date = RANGE_START,
                           end: dt.date = RANGE_END) -> DataFrame:
     """Enriched transfers between two dates (midnight at the start of each), as the dashboard fetches them."""
-    return metrics.transfers_between(enriched_source(spark, tables_dir), start, end)
+    return metrics.transfers_between(enriched_source(spark, tables_dir, until=end), start, end)
 
 
 def run_enriched_by_block_date(spark: SparkSession, tables_dir: str, start: dt.date = RANGE_START,
@@ -41,7 +41,7 @@ def run_hourly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_hourly_metrics_range(spark: SparkSession, tables_dir: str, start: dt.date = RANGE_START,
                              end: dt.date = RANGE_END) -> DataFrame:
     """The dashboard series over a chosen date range; the grid spans the selected rows."""
-    return metrics.hourly_metrics_between(enriched_source(spark, tables_dir), start, end)
+    return metrics.hourly_metrics_between(enriched_source(spark, tables_dir, until=end), start, end)
 
 
 def run_hourly_metrics_by_token(spark: SparkSession, tables_dir: str) -> DataFrame:

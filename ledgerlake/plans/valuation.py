@@ -31,9 +31,15 @@ def _from(df: DataFrame, start: dt.datetime) -> DataFrame:
     return df.where(F.col("block_timestamp") >= F.lit(start).cast("timestamp_ntz"))
 
 
-def enriched_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The enriched model computed from the base tables (lazy, not written)."""
+def enriched_source(spark: SparkSession, tables_dir: str, until: dt.date | None = None) -> DataFrame:
+    """The enriched model computed from the base tables (lazy, not written).
+
+    For readers of rows up to midnight of ``until``, later copies are left out before the
+    dedupe: the earliest copy of a key is never among them if it lies in the range.
+    """
     transfers, prices, metadata = read_tables(spark, tables_dir, "transfers", "prices", "asset_metadata")
+    if until:
+        transfers = transfers.where(F.col("block_timestamp") <= F.lit(dt.datetime.combine(until, dt.time())).cast("timestamp_ntz"))
     return enrich.enrich_transfers(transfers, prices, metadata)
 
 
@@ -186,11 +192,15 @@ def run_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_load_asset_metadata(spark: SparkSession, tables_dir: str, database: str = "ledger_raw") -> DataFrame:
-    """Create the base tables if absent and load the metadata dimension from its seed rows."""
+    """Create the base tables if absent and load the metadata dimension from its seed rows.
+
+    Seed rows that break the declared key are reported in the table asset_metadata_broken_keys.
+    """
     from ledgerlake.plans.catalog import create_tables, load_dimension
     seed = read_table(spark, tables_dir, "asset_metadata")
     create_tables(spark, database)
-    load_dimension(spark, database, seed)
+    broken = load_dimension(spark, database, seed)
+    broken.write.mode("overwrite").saveAsTable(f"{database}.asset_metadata_broken_keys")
     return conform(spark.table(f"{database}.asset_metadata"), ASSET_METADATA)
 
 

@@ -73,6 +73,12 @@ def _clustered(df: DataFrame, ts_col: str, order: Sequence[Column]) -> DataFrame
     return df.hint("rebalance", DATE_COLUMN).sortWithinPartitions(F.col(DATE_COLUMN), *order)
 
 
+def time_order(df: DataFrame, ts_col: str = "block_timestamp") -> list[Column]:
+    """Time ascending, then event index descending where there is one: the order of files and of presentation."""
+    index = [F.col("event_index").desc_nulls_last()] if "event_index" in df.columns else []
+    return [F.col(ts_col).asc_nulls_last(), *index]
+
+
 def write_time_clustered(df: DataFrame, path: str, ts_col: str = "block_timestamp",
                          order: Sequence[Column] | None = None, mode: str = "overwrite",
                          replace: str = "static") -> None:
@@ -81,10 +87,7 @@ def write_time_clustered(df: DataFrame, path: str, ts_col: str = "block_timestam
     With ``mode="overwrite"``, ``replace="static"`` replaces the whole table and
     ``replace="dynamic"`` only the dates present in ``df``.
     """
-    if order is None:
-        order = [F.col(ts_col).asc_nulls_last()]
-        if "event_index" in df.columns:
-            order.append(F.col("event_index").desc_nulls_last())
+    order = order or time_order(df, ts_col)
     dated = df if DATE_COLUMN in df.columns else with_block_date(df, ts_col)
     (_clustered(dated, ts_col, order).write.mode(mode).option("partitionOverwriteMode", replace)
      .partitionBy(DATE_COLUMN).parquet(path))

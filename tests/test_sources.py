@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ledgerlake.plans.catalog import create_tables, load_dimension
-from ledgerlake.schemas import ASSET_METADATA
+from ledgerlake.schemas import ASSET_METADATA, LOG_FRAMES
 from ledgerlake.session import fresh_dir
-from ledgerlake.sources.files import list_log_files, read_raw_logs
+from ledgerlake.sources.files import JSON_LINES, list_log_files, read_log_frames, read_raw_logs
+from ledgerlake.sources.sinks import write_time_clustered
 from ledgerlake.sources.tables import read_table, register_views, seed_asset_metadata
 
 from .conftest import tables_dir
@@ -24,6 +28,30 @@ def test_listing_and_file_provenance(spark):
     assert {r["file_name"] for r in tagged.select("file_name").distinct().collect()} == {r["name"] for r in listing}
 
 
+def test_files_are_laid_out_by_date_and_time(spark):
+    path = fresh_dir(spark, "clustered")
+    transfers = read_table(spark, tables_dir("odd"), "transfers")
+    write_time_clustered(transfers.repartition(5), path)
+    stored = spark.read.parquet(path).select("*", F.col("_metadata.file_path").alias("file"))
+    assert stored.count() == transfers.count()
+    for file in [r["file"] for r in stored.select("file").distinct().limit(6).collect()]:
+        rows = pq.ParquetFile(file.removeprefix("file://")).read(columns=["block_timestamp", "event_index"]).to_pylist()
+        keys = [(r["block_timestamp"] is None, r["block_timestamp"], -r["event_index"]) for r in rows]
+        assert keys == sorted(keys, key=lambda k: (k[0], k[1] or 0, k[2]))
+
+
+def test_landed_json_lines_come_back_unchanged(spark):
+    # Made-up texts with line breaks, quotes and a broken line, which is left out.
+    folder = fresh_dir(spark, "json-lines")
+    rows = [('{"a": "b\\n"}', dt.datetime(2024, 3, 1, 1, 2, 3, 456789)), ('two\nlines\r "quoted" \u2028 é\U0001F600 \\', dt.datetime(2024, 3, 1)), ("", dt.datetime(2024, 3, 2))]
+    frames = spark.createDataFrame(rows, LOG_FRAMES)
+    frames.write.options(**JSON_LINES).json(folder)
+    spark.createDataFrame([("{broken",)], "value string").write.mode("append").text(folder)
+    assert sorted(tuple(r) for r in read_log_frames(spark, folder).collect()) == sorted(rows)
+    stream = read_log_frames(spark, folder, streaming=True, max_files_per_trigger=1)
+    assert stream.isStreaming and stream.schema == read_log_frames(spark, folder).schema
+
+
 def test_views_and_dimension(spark):
     register_views(spark, tables_dir("sf0.001"), ["transfers", "asset_metadata"])
     assert spark.sql("SELECT count(*) AS n FROM transfers").first()["n"] > 0
