@@ -66,23 +66,22 @@ def _record(spark: SparkSession, target_path: str, staging: str, dates: list | N
         f"{target_path.rstrip('/')}_overwrites")
 
 
+def _recorded_writes(spark: SparkSession, target_path: str) -> list[Row]:
+    """The records of a table's writes: two small rows for each, so they are read as they are."""
+    path = f"{target_path.rstrip('/')}_overwrites"
+    return spark.read.schema(OVERWRITES).parquet(path).collect() if table_exists(spark, path) else []
+
+
 def _unfinished(spark: SparkSession, target_path: str, first_builds: bool) -> list[Row]:
     """Recorded writes that began but did not end: first builds, or overwrites from a staged copy."""
-    path = f"{target_path.rstrip('/')}_overwrites"
-    if not table_exists(spark, path):
-        return []
-    runs = spark.read.schema(OVERWRITES).parquet(path)
-    kind = F.col("staging").startswith(FIRST_BUILD)
-    return (runs.join(runs.where("finished").select("staging"), "staging", "left_anti")
-            .where(kind if first_builds else ~kind).collect())
+    runs = _recorded_writes(spark, target_path)
+    ended = {run["staging"] for run in runs if run["finished"]}
+    return [run for run in runs if run["staging"] not in ended and run["staging"].startswith(FIRST_BUILD) == first_builds]
 
 
-def finished_writes(spark: SparkSession, target_path: str) -> DataFrame:
-    """Every finished write of a table: its id (``staging``) and the ``dates`` it changed, NULL for all of them."""
-    path = f"{target_path.rstrip('/')}_overwrites"
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], "staging string, dates array<date>")
-    return spark.read.schema(OVERWRITES).parquet(path).where("finished").select("staging", "dates")
+def finished_writes(spark: SparkSession, target_path: str) -> list[Row]:
+    """Every finished write of a table: its id (``staging``) and the ``dates`` it changed, None for all of them."""
+    return [run for run in _recorded_writes(spark, target_path) if run["finished"]]
 
 
 def build_first(df: DataFrame, target_path: str, ts_col: str) -> dict:

@@ -27,10 +27,9 @@ def update_hourly_series(spark: SparkSession, table_path: str, series_path: str)
     computed, or None for all of them.
     """
     followed_path = f"{series_path.rstrip('/')}_followed"
-    writes = finished_writes(spark, table_path)
-    if table_exists(spark, followed_path):
-        writes = writes.join(spark.read.schema("staging string").parquet(followed_path), "staging", "left_anti")
-    writes = writes.collect()
+    followed = spark.read.schema("staging string").parquet(followed_path).collect() if table_exists(spark, followed_path) else []
+    known = {r["staging"] for r in followed}
+    writes = [w for w in finished_writes(spark, table_path) if w["staging"] not in known]
     if not writes:
         return []
     dates = None
