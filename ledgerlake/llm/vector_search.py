@@ -15,8 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import fresh_dir
+
 BINS = 256
 QUERY_BLOCK = 1024
+FOUND = "query_id long, vec_id long, score long"
 
 
 def integer_vectors(rows: DataFrame, id_col: str, vector_col: str, scale: float) -> DataFrame:
@@ -62,11 +65,12 @@ def top_inner_products(rows: DataFrame, is_query: Column, k: int = 10, scale: fl
     reach = F.max(F.aggregate("v", F.lit(0).cast("long"), lambda a, c: F.greatest(a, F.abs(c))))
     size = vectors.agg(reach.alias("reach"), F.max(F.size("v")).alias("length")).first()
     blocks = max(1, -(-chosen.count() // QUERY_BLOCK))
-    found = None
+    path = fresh_dir(rows.sparkSession, "nearest-vectors")
     for number in range(blocks):
         block = chosen.filter(F.pmod(F.xxhash64("id"), F.lit(blocks)) == number).collect()
         part = _top_of_block(vectors, block, k, int(size["reach"] or 0) ** 2 * int(size["length"] or 0))
-        found = part if found is None else found.unionAll(part)
+        part.write.mode("append").parquet(path)  # one block's queries are held at a time
+    found = rows.sparkSession.read.schema(FOUND).parquet(path)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
@@ -114,4 +118,4 @@ def _top_of_block(vectors: DataFrame, block: list, k: int, largest: int) -> Data
             kept = kept[:, np.arange(kept.shape[1]) - first < k]
         yield pa.record_batch({"query_id": ids[kept[0]], "vec_id": kept[1], "score": kept[2]})
 
-    return vectors.mapInArrow(best, "query_id long, vec_id long, score long")
+    return vectors.mapInArrow(best, FOUND)
