@@ -88,6 +88,45 @@ def test_leaked_items_are_found_inside_long_texts(spark, corpus):
     assert Counter((r["doc_id"], r["item_id"], r["matched"], r["shingles"]) for r in found) == Counter({(1, "a", 16, 16): 2, (4, "a", 13, 16): 2})
 
 
+def brute_leaks(rows, items, containment=0.8):
+    """Leaks by comparing the word runs of every document with those of every item."""
+    def runs(text, width):
+        words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(text or "")]
+        return {tuple(words[k:k + width]) for k in range(len(words) - width + 1)}
+
+    out = Counter()
+    for name, item in items:
+        width = min(5, len(WORD.findall(item or "")))
+        wanted = runs(item, width) if width else set()
+        for i, text in rows:
+            matched = len(wanted & runs(text, width)) if wanted else 0
+            if wanted and matched / len(wanted) >= containment - 1e-9:
+                out[i, name, matched, len(wanted)] += 1
+    return out
+
+
+def test_leaks_match_a_search_of_all_pairs(spark, corpus):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(300)]
+    phrase = "a phrase that stands in very many items"
+    items = [(f"i{n}", " ".join(rng.choices(words, k=rng.choice([1, 2, 3, 4, 5, 6, 9, 17, 40, 150]))) + (f" {phrase}" if n % 3 == 0 else "")) for n in range(120)]
+    items += [("none", None), ("blank", " "), ("same", items[7][1]), ("question", "capital of France?"), ("loop", "go on " * 30)]
+    rows = [(900, "Capital  of france?"), (901, phrase), (902, None), (903, ""), (904, "go on " * 400)]
+    for n in range(150):
+        parts = []
+        for _, item in rng.sample(items[:120], 4):
+            own = item.split()
+            for _ in range(rng.randrange(0, 3) if len(own) > 8 else 0):  # a changed word breaks up to five shingles
+                own[rng.randrange(len(own))] = "changed"
+            cut = rng.randrange(0, len(own) // 4 + 1)
+            parts += own[cut:] + rng.choices(words, k=rng.randrange(0, 200)) + own[:cut]
+        rows.append((n, " ".join(parts)))
+    found = find_leaks(corpus(rows), spark.createDataFrame(items, "item_id string, text string")).collect()
+    expected = brute_leaks(rows, items)
+    assert len({shingles for _, _, _, shingles in expected}) > 8 and any(matched < shingles for _, _, matched, shingles in expected)
+    assert Counter((r["doc_id"], r["item_id"], r["matched"], r["shingles"]) for r in found) == expected
+
+
 def test_licence_notices_by_line_and_paragraph(corpus):
     rows = [(1, "words before\nReleased under the MIT License!\nmore"), (2, "This work is licensed under the GNU General\nPublic License, version 3.\n\nrest"),
             (3, "the license of the house"), (4, None), (5, "")]
