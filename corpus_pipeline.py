@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.jobs import TOXIC_FROM, pack_documents, read_table
-from ledgerlake.llm.leaks import find_leaks
+from ledgerlake.llm.leaks import SHINGLE, find_leaks
 from ledgerlake.llm.repeats import cut_repeats
 from ledgerlake.llm.simhash import near_duplicates
 from ledgerlake.llm.toxicity import train_on, without_toxic
@@ -52,10 +52,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item. They are told apart by their text, so those without an id of their own go too."""
+    """Documents that hold no benchmark item. They are told apart by their text, so those without an id of their own go too.
+
+    Items of fewer than five words stand in clean documents by chance, so they remove none.
+    """
     texts = docs.select(F.md5("text").alias("leaking"), "text")
     leaks = find_leaks(texts, read_table(spark, sf_dir, "benchmark"), id_col="leaking")
-    return without(docs, leaks.select("leaking"), F.md5(docs["text"]))
+    return without(docs, leaks.where(F.col("item_words") >= SHINGLE).select("leaking"), F.md5(docs["text"]))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
