@@ -1,8 +1,11 @@
-"""Licence notices inside documents, found by comparing passages with known wordings."""
+"""Licence notices anywhere inside documents, found by comparing runs of words with known wordings."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Usual wordings of licence notices, by SPDX identifier.
@@ -16,11 +19,23 @@ NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License."),
+    ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+                   "\"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+            "following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                     "products derived from this software without specific prior written permission."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                         "General Public License as published by the Free Software Foundation; either version 2 of the License, "
+                         "or (at your option) any later version."),
     ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                          "General Public License as published by the Free Software Foundation, either version 3 of the License, "
                          "or (at your option) any later version."),
@@ -43,54 +58,82 @@ def normalised_words(text: Column) -> Column:
 
 
 def word_pairs(words: Column) -> Column:
-    """The distinct pairs of neighbouring words."""
-    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
-                       lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.filter(pairs, lambda p: p.contains(" ")))
+    """Each word with the next one; the last stands alone."""
+    return F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
 
 
-def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
+def notice_table(spark: SparkSession, notices: list[tuple[str, str]], dice: float) -> DataFrame:
+    """The distinct word pairs of each wording, how many a matching run shares at least, and how many it has at most."""
     texts = spark.createDataFrame(list(enumerate(notices)), "template int, notice struct<license: string, wording: string>")
-    return texts.select("template", "notice.license", word_pairs(normalised_words(F.col("notice.wording"))).alias("pairs")).withColumn("pairs_in_template", F.size("pairs"))
+    pairs = F.array_distinct(F.filter(word_pairs(normalised_words(F.col("notice.wording"))), lambda p: p.contains(" ")))
+    size = F.size("pairs")
+    return (texts.select("template", "notice.license", "notice.wording", pairs.alias("pairs")).where(size > 0)
+            .withColumn("size", size).withColumn("least", F.ceil(size * dice / (2 - dice) - 1e-9).cast("int"))
+            .withColumn("most", F.floor(size * (2 - dice) / dice + 1e-9).cast("int")))
+
+
+def telling_words(templates: list[Row]) -> list[str]:
+    """Words of which every text with a notice holds at least one.
+
+    A run may lack some pairs of its wording. The words chosen, long ones first, stand in more pairs than that.
+    """
+    chosen: set[str] = set()
+    for template in templates:
+        pairs = [set(pair.split(" ")) for pair in template["pairs"]]
+        for word in sorted(set().union(*pairs), key=lambda w: (w not in chosen, -len(w), w)):
+            if sum(bool(pair & chosen) for pair in pairs) > template["size"] - template["least"]:
+                break
+            chosen.add(word)
+    return sorted(chosen)
+
+
+def closest_runs(hits: Column, size: Column, least: Column, most: Column) -> Column:
+    """From each hit on, the run of words closest to the wording: first and last pair, and Dice coefficient.
+
+    ``hits`` are the places of the wording's pairs in a text, in order. Starts with too few hits near them are left out.
+    """
+    def closest(hit: Column, i: Column) -> Column:
+        def longer(state: Column, end: Column) -> Column:
+            seen = F.array_union(state["seen"], F.array(end["pair"]))
+            score = F.size(seen) * F.lit(2.0) / (size + end["at"] - hit["at"] + 1)
+            return F.struct(seen.alias("seen"), F.greatest(state["best"], F.struct(score.alias("dice"), (-end["at"]).alias("end"))).alias("best"))
+
+        start = F.struct(F.array().cast("array<int>").alias("seen"), F.struct(F.lit(0.0).alias("dice"), F.lit(0).alias("end")).alias("best"))
+        found = F.aggregate(F.slice(hits, i + 1, most), start, longer, lambda state: state["best"])
+        return F.when(F.get(hits, i + least - 1)["at"] - hit["at"] < most, F.struct(hit["at"].alias("first"), found.alias("best")))
+
+    return F.filter(F.transform(hits, closest), lambda run: run.isNotNull())
 
 
 def find_licenses(docs: DataFrame, dice: float = 0.8, notices: list[tuple[str, str]] = NOTICES,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document and licence: id, license, dice, passage and passages.
-
-    Passages are the lines of a text and the paragraphs between its blank lines. A passage
-    carries a licence if the Dice coefficient over distinct word pairs with one of its
-    wordings is at least ``dice``; it counts for its best wording only (ties: the first
-    listed). ``dice`` and ``passage`` are those of the best passage, ``passages`` counts
-    the distinct ones. Passages too short or too long to reach the bound with any wording are dropped
-    before their words are paired, and wordings of unfit size before they are compared.
-    Null and empty texts have no licence; repeated documents are counted as one.
+    """One row per document and licence: id, license, dice, wording, first_word, words and notices.
+
+    Every run of words that begins with a word pair of a wording is compared with it, wherever it
+    stands in a text: the Dice coefficient is twice the number of distinct word pairs they share, over the wording's distinct
+    pairs and all pairs of the run. A run of at least ``dice`` is a notice unless one that overlaps
+    it is closer to its wording (ties: the longer wording, the first listed, the earlier run). ``first_word``
+    (from 0) and ``words`` say where the closest notice stands in ``normalised_words``; ``notices``
+    counts them. Null and empty texts have none; repeated documents are counted as one.
     """
-    templates = notice_table(docs.sparkSession, notices)
-    least_pairs, most_pairs, every_pair = templates.agg(
-        F.min("pairs_in_template"), F.max("pairs_in_template"), F.array_distinct(F.flatten(F.collect_list("pairs")))).first()
-    # 2 * min(m, n) / (m + n) bounds the coefficient of sets of m and n pairs, so neither is under this share of the other.
-    share = dice / (2 - dice)
-    least, most = least_pairs * share, most_pairs / share
+    templates = notice_table(docs.sparkSession, notices, dice)
     text = F.col(text_col).cast("string")
-    passages = F.array_distinct(F.concat(F.split(text, r"\R"), F.split(text, r"\R[\t ]*\R")))
-    # A passage of n distinct pairs has at least n + 1 words, so at least 2n + 1 characters; long ones may repeat theirs.
-    # One expression inside explode: filters on its result cannot be moved below it, where they would pair the words again.
-    worded = F.transform(F.filter(passages, lambda p: F.length(p) > 2 * least),
-                         lambda p: F.struct(p.alias("passage"), normalised_words(p).alias("words")))
-    paired = F.transform(F.filter(worded, lambda p: F.size(p["words"]) > least),
-                         lambda p: F.struct(p["passage"].alias("passage"), word_pairs(p["words"]).alias("pairs")))
-    # At least ``share`` of a passage's pairs stand in the wording it matches, so in all wordings together.
-    fit = F.filter(F.filter(paired, lambda p: F.size(p["pairs"]).between(least, most)),
-                   lambda p: F.size(F.array_intersect(p["pairs"], F.lit(every_pair))) >= F.lit(share - 1e-9) * F.size(p["pairs"]))
-    fit = docs.select(F.col(id_col).alias("id"), F.inline(fit)).withColumn("pairs_in_passage", F.size("pairs"))
-    known = templates.select("template", "license", "pairs_in_template", F.explode("pairs").alias("pair"))
-    m, n = F.col("pairs_in_template"), F.col("pairs_in_passage")
-    shared = (fit.select("id", "passage", "pairs_in_passage", F.explode("pairs").alias("pair"))
-              .join(F.broadcast(known), "pair").filter(2 * F.least(m, n) >= F.lit(dice) * (m + n))  # a few hundred rows, from the list above
-              .groupBy("id", "passage", "template", "license", "pairs_in_template", "pairs_in_passage").agg(F.count(F.lit(1)).alias("shared"))
-              .withColumn("dice", 2 * F.col("shared") / (m + n)).filter(F.col("dice") >= dice))
-    best = F.row_number().over(Window.partitionBy("id", "passage").orderBy(F.desc("dice"), "template"))
-    return (shared.withColumn("place", best).filter("place = 1").groupBy("id", "license")
-            .agg(F.max("dice").alias("dice"), F.max_by("passage", F.struct("dice", "passage")).alias("passage"), F.count(F.lit(1)).alias("passages"))
-            .withColumnRenamed("id", id_col))
+    telling = reduce(or_, [F.lower(text).contains(word) for word in telling_words(templates.collect())], F.lit(False))
+    pairs = docs.where(telling).select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text"),
+                                       F.posexplode(word_pairs(normalised_words(text))).alias("at", "words"))
+    known = templates.select("template", "size", "least", "most", F.posexplode("pairs").alias("pair", "words"))
+    place = ["id", "text", "template", "size"]
+    hits = (pairs.join(F.broadcast(known), "words")  # about a thousand rows, from the list above
+            .groupBy(*place, "least", "most").agg(F.sort_array(F.collect_set(F.struct("at", "pair"))).alias("hits"))
+            .where(F.size("hits") >= F.col("least")))
+    runs = (hits.select(*place, F.inline(closest_runs(*(F.col(c) for c in ("hits", "size", "least", "most")))))
+            .select(*place, "first", (-F.col("best.end")).alias("last"), F.col("best.dice").alias("dice")).where(F.col("dice") >= dice - 1e-9))
+    order = F.struct("dice", "size", -F.col("template"), -F.col("first"))
+    rivals = Window.partitionBy("id", "text", "at")
+    kept = (runs.withColumn("at", F.explode(F.sequence("first", "last"))).withColumn("closest", F.max(order).over(rivals) == order)
+            .groupBy(*place, "first", "last", "dice").agg(F.bool_and("closest").alias("closest")).where("closest"))
+    named = kept.join(F.broadcast(templates.select("template", "license", "wording")), "template")
+    best = F.max_by(F.struct("dice", "wording", F.col("first").alias("first_word"), (F.col("last") - F.col("first") + 2).alias("words")),
+                    F.struct("dice", "size", -F.col("template"), -F.col("first"), "text"))
+    return (named.groupBy("id", "license").agg(best.alias("best"), F.count_distinct("text", "first").alias("notices"))
+            .select(F.col("id").alias(id_col), "license", "best.*", "notices"))

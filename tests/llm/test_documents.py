@@ -127,11 +127,47 @@ def test_leaks_match_a_search_of_all_pairs(spark, corpus):
     assert Counter((r["doc_id"], r["item_id"], r["matched"], r["shingles"]) for r in found) == expected
 
 
-def test_licence_notices_by_line_and_paragraph(corpus):
+def test_licence_notices_stand_anywhere(corpus):
     rows = [(1, "words before\nReleased under the MIT License!\nmore"), (2, "This work is licensed under the GNU General\nPublic License, version 3.\n\nrest"),
-            (3, "the license of the house"), (4, None), (5, "")]
-    found = {(r["doc_id"], r["license"]) for r in find_licenses(corpus(rows)).collect()}
-    assert found == {(1, "MIT"), (2, "GPL-3.0")}
+            (3, "the license of the house"), (4, None), (5, ""), (6, "Released under the MIT License. See LICENSE for details."),
+            (7, "code " * 500 + "licensed under CC BY 4.0, released under the ISC license " + "code " * 500)]
+    found = {(r["doc_id"], r["license"], r["first_word"], r["words"]) for r in find_licenses(corpus(rows)).collect()}
+    assert found == {(1, "MIT", 2, 5), (2, "GPL-3.0", 0, 12), (6, "MIT", 0, 5), (7, "CC-BY-4.0", 500, 6), (7, "ISC", 506, 5)}
+
+
+def brute_notices(text, notices, dice=0.8):
+    """Licences of all runs of words that no closer run overlaps."""
+    def words_of(t):
+        return re.findall(r"[^\W_]+", (t or "").lower())
+
+    words, runs = words_of(text), []
+    pairs = list(zip(words, words[1:]))
+    for number, (name, wording) in enumerate(notices):
+        own = words_of(wording)
+        known = set(zip(own, own[1:]))
+        for first in (i for i, pair in enumerate(pairs) if pair in known):
+            score, last = max((2 * len(known & set(pairs[first:last + 1])) / (len(known) + last - first + 1), -last)
+                              for last in range(first, min(len(pairs), first + 2 * len(known))))
+            if score >= dice - 1e-9:
+                runs.append(((score, len(known), -number, -first), first, -last, name))
+    return {name for rank, first, last, name in runs if not any(a <= last and first <= b and other > rank for other, a, b, _ in runs)}
+
+
+def test_licence_notices_match_a_search_of_all_runs(corpus):
+    rng = random.Random(4)
+    words = "a b c d e f g h".split()
+    notices = [(f"L{n}", " ".join(rng.choices(words, k=n))) for n in (3, 5, 8, 8, 13)]
+    rows = []
+    for n in range(200):
+        text = rng.choices(words + ["x", "y", "z"], k=rng.randrange(0, 30))
+        for _, wording in rng.sample(notices, 2):
+            own = wording.split()
+            own[rng.randrange(len(own))] = rng.choice(words)
+            text += own + rng.choices(["x", "y", "z"], k=rng.randrange(0, 4))
+        rows.append((n, " ".join(text)))
+    found = {(r["doc_id"], r["license"]) for r in find_licenses(corpus(rows), notices=notices).collect()}
+    expected = {(n, name) for n, text in rows for name in brute_notices(text, notices)}
+    assert len({name for _, name in expected}) == 4 and found == expected
 
 
 def tokenizer(name):
