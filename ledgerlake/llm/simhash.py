@@ -90,7 +90,8 @@ def close_links(marks: DataFrame, distance: int) -> DataFrame:
     full = keys.groupBy("mask", "block").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     tiles = F.ceil(F.col("n") / F.lit(TILE)).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), tiles).cast("int")
-    met = (keys.join(full, ["mask", "block"]).withColumn("tiles", tiles).withColumn("own", own)
+    # Spark takes the rows of all masks for as few as the fingerprints and would broadcast them; merging keeps them in the tasks.
+    met = (keys.join(full.hint("merge"), ["mask", "block"]).withColumn("tiles", tiles).withColumn("own", own)
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
            .withColumn("pair", F.least("own", "other") * F.col("tiles") + F.greatest("own", "other")))
     groups = max(1, count * len(masks) // 500_000)

@@ -15,7 +15,7 @@ from ledgerlake.llm.leaks import find_leaks
 from ledgerlake.llm.licenses import find_licenses
 from ledgerlake.llm.packing import fill_window, pack_pieces, token_pieces
 from ledgerlake.llm.repeats import cut_repeats
-from ledgerlake.llm.simhash import near_duplicates
+from ledgerlake.llm.simhash import close_links, near_duplicates
 from ledgerlake.llm.token_counts import count_tokens
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -61,6 +61,11 @@ def test_texts_without_repeats_stay_as_they_were(corpus):
     assert {(r["doc_id"], r["text"], r["chunk"]) for r in out} == {(1, "one  two\n three ", "own"), (2, "", "own")}
 
 
+def test_near_duplicates_broadcast_no_fingerprints(spark):
+    marks = spark.range(100).select(F.xxhash64("id").alias("fingerprint"), F.col("id").alias("node"))
+    assert "Broadcast" not in close_links(marks, 4)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_match_brute_force(corpus):
     rows = [(i, t) for i, t in some_texts(2) if i is not None]
     mark = {}
