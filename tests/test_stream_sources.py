@@ -42,6 +42,7 @@ def folder(spark):
 @pytest.mark.parametrize("job", [
     chain.run_repair_streamed_transfers,
     streams.run_stream_dedupe_frames,
+    streams.run_stream_hourly_volume,
 ])
 def test_every_file_of_a_table_is_streamed(spark, folder, job):
     assert job(spark, folder).count() == 4
