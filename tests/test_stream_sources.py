@@ -43,6 +43,7 @@ def folder(spark):
     chain.run_repair_streamed_transfers,
     streams.run_stream_dedupe_frames,
     streams.run_stream_hourly_volume,
+    streams.run_stream_enriched,
 ])
 def test_every_file_of_a_table_is_streamed(spark, folder, job):
     assert job(spark, folder).count() == 4
