@@ -20,7 +20,7 @@ def frame(number):
     """A subscription message of one transfer, made up for the test."""
     log = {"address": TOKEN, "topics": [TRANSFER, "0x" + "1" * 64, "0x" + "2" * 64], "data": "0x10", "blockNumber": hex(number),
            "transactionHash": f"0x{number:064x}", "blockHash": "0x" + "b" * 64, "logIndex": "0x0"}
-    return json.dumps({"params": {"result": log}}), NOON + dt.timedelta(minutes=number)
+    return json.dumps({"params": {"result": log}}), NOON + dt.timedelta(hours=number)
 
 
 @pytest.fixture(scope="module")
