@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.quality import SchemaChangeError, require_same_schema, table_drift
-from ledgerlake.plans.incremental import catch_up_daily, refresh_enriched, upsert_table
+from ledgerlake.plans import incremental
+from ledgerlake.plans.incremental import catch_up_daily, finished_writes, refresh_enriched, upsert_table
 from ledgerlake.schemas import ENRICHED, TRANSFER_VIEW_COLUMNS, TRANSFERS
 from ledgerlake.session import fresh_dir
 from ledgerlake.sources.sinks import read_partitioned, read_table_at, with_block_date
@@ -245,3 +246,28 @@ def test_a_replayed_batch_that_stops_loses_no_row(spark, monkeypatch):
     write(batch, 1)
     got = sorted((r["transaction_hash"], r["raw_amount"]) for r in read_table_at(spark, path, VIEW).collect())
     assert got == [("a", 2.0), ("b", 1.0), ("c", 2.0)]
+
+
+def test_daily_runs_read_only_their_own_days(spark, monkeypatch):
+    days = [T0 + dt.timedelta(days=i) for i in range(4)]
+    transfers, prices, metadata = _tables(spark, [_row(str(i), 1, day) for i, day in enumerate(days)])
+    read = []
+
+    def refresh(session, path, seen, *args, **kwargs):
+        read.append(seen.count())
+        return refresh_enriched(session, path, seen, *args, **kwargs)
+
+    monkeypatch.setattr(incremental, "refresh_enriched", refresh)
+    path = fresh_dir(spark, "daily-reads")
+    catch_up_daily(spark, path, transfers, prices, metadata, days[0].date(), days[-1].date())
+    assert read == [1, 2, 2, 2]  # the day of the newest stored transfer and the run's own
+    assert read_table_at(spark, path, ENRICHED).count() == 4
+
+
+def test_upsert_stages_few_files_of_a_scattered_batch(spark):
+    path = fresh_dir(spark, "upsert-files")
+    rows = spark.createDataFrame([_row(str(i), 1, T0) for i in range(200)], VIEW)
+    upsert_table(spark, path, rows, VIEW)
+    upsert_table(spark, path, rows.repartition(50), VIEW)
+    staged = next(w["staging"] for w in finished_writes(spark, path) if w["dates"])
+    assert len(spark.read.parquet(f"{staged}/merged").inputFiles()) < 10
