@@ -271,3 +271,14 @@ def test_upsert_stages_few_files_of_a_scattered_batch(spark):
     upsert_table(spark, path, rows.repartition(50), VIEW)
     staged = next(w["staging"] for w in finished_writes(spark, path) if w["dates"])
     assert len(spark.read.parquet(f"{staged}/merged").inputFiles()) < 10
+
+
+def test_upsert_stages_each_row_once(spark):
+    path = fresh_dir(spark, "upsert-once")
+    upsert_table(spark, path, spark.createDataFrame([_row("a", 1, T0), _row("b", 1, T0)], VIEW), VIEW)
+    later = T0 + dt.timedelta(days=1)
+    upsert_table(spark, path, spark.createDataFrame([_row("b", 1, later), _row("c", 1, later)], VIEW), VIEW)
+    staged = next(w["staging"] for w in finished_writes(spark, path) if w["dates"])
+    rows = spark.read.option("recursiveFileLookup", "true").schema(VIEW).parquet(staged)
+    assert sorted(r["transaction_hash"] for r in rows.collect()) == ["a", "b", "c"]
+    assert sorted(r["transaction_hash"] for r in read_table_at(spark, path, VIEW).collect()) == ["a", "b", "c"]
