@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.activity import ACTIVITY, LONGEST_WINDOW, active_days, activity_since, count_windows
 from ledgerlake.operators.metrics import filled_hours, hourly_series
-from ledgerlake.plans.incremental import catch_up_daily, finished_writes, stored_schema
+from ledgerlake.plans.incremental import catch_up_daily, finished_writes, read_records, stored_schema
 from ledgerlake.plans.valuation import FIRST_RUN_END
 from ledgerlake.schemas import ENRICHED, HOURLY_SERIES
 from ledgerlake.session import fresh_dir
@@ -27,8 +27,7 @@ def update_hourly_series(spark: SparkSession, table_path: str, series_path: str)
     computed, or None for all of them.
     """
     followed_path = f"{series_path.rstrip('/')}_followed"
-    followed = spark.read.schema("staging string").parquet(followed_path).collect() if table_exists(spark, followed_path) else []
-    known = {r["staging"] for r in followed}
+    known = {r["staging"] for r in read_records(spark, followed_path, "staging string")}
     writes = [w for w in finished_writes(spark, table_path) if w["staging"] not in known]
     if not writes:
         return []
@@ -42,7 +41,8 @@ def update_hourly_series(spark: SparkSession, table_path: str, series_path: str)
         overwrite_partitions(spark, staged, series_path, HOURLY_SERIES, [d for d in dates if d not in filled], "hour")
     else:
         write_full(filled_hours(read_table_at(spark, table_path, ENRICHED)), series_path, "hour")
-    spark.createDataFrame([(w["staging"],) for w in writes], "staging string").coalesce(1).write.mode("append").parquet(followed_path)
+    ids = F.explode(F.lit([w["staging"] for w in writes])).alias("staging")
+    spark.range(0, 1, 1, 1).select(ids).write.mode("append").parquet(followed_path)
     return dates
 
 

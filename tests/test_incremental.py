@@ -282,3 +282,20 @@ def test_upsert_stages_each_row_once(spark):
     rows = spark.read.option("recursiveFileLookup", "true").schema(VIEW).parquet(staged)
     assert sorted(r["transaction_hash"] for r in rows.collect()) == ["a", "b", "c"]
     assert sorted(r["transaction_hash"] for r in read_table_at(spark, path, VIEW).collect()) == ["a", "b", "c"]
+
+
+def test_upsert_sends_only_replaced_keys_to_the_stored_rows(spark, monkeypatch):
+    path = fresh_dir(spark, "upsert-replaced")
+    upsert_table(spark, path, spark.createDataFrame([_row("a", 1, T0), _row("b", 1, T0)], VIEW), VIEW)
+    whole, sent = incremental.untouched_rows, []
+
+    def untouched(stored, replaced, keys):
+        sent.extend(r["transaction_hash"] for r in replaced.collect())
+        return whole(stored, replaced, keys)
+
+    monkeypatch.setattr(incremental, "untouched_rows", untouched)
+    later = T0 + dt.timedelta(days=1)
+    upsert_table(spark, path, spark.createDataFrame([_row(tx, 1, later, 2.0) for tx in "bcd"], VIEW), VIEW)
+    assert sent == ["b"]
+    got = sorted((r["transaction_hash"], r["raw_amount"]) for r in read_table_at(spark, path, VIEW).collect())
+    assert got == [("a", 1.0), ("b", 2.0), ("c", 2.0), ("d", 2.0)]
